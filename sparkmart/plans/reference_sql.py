@@ -148,3 +148,318 @@ MONTHLY_TREND_SQL = f"""
 SELECT year, month, CAST(count(*) AS BIGINT) AS orders, {cents(f"sum({_cents('revenue_clean')})")} AS revenue
 FROM lake_rows GROUP BY year, month
 """
+
+# ---------------------------------------------------------------- reports over staging
+
+PAYMENT_MODE_MIX_SQL = with_stg(f"""
+SELECT month, payment_mode, count(*) AS "rows", {cents()} AS revenue FROM stg GROUP BY ALL
+""")
+
+WEEKDAY_REVENUE_SQL = with_stg(f"""
+SELECT day_of_week, count(*) AS "rows", {cents()} AS revenue, {mean_cents()} AS avg_revenue
+FROM stg GROUP BY ALL
+""")
+
+CUSTOMER_SUMMARY_SQL = with_stg(f"""
+SELECT customer_id, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       count(DISTINCT order_id) AS orders, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       {cents()} AS revenue
+FROM stg WHERE customer_id <> 'ANONYMOUS' GROUP BY customer_id
+""")
+
+ORDER_TOTALS_SQL = with_stg(f"""
+SELECT order_id, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units, {cents()} AS revenue,
+       min(order_date) AS first_order_date, count(DISTINCT customer_id) AS customers
+FROM stg GROUP BY order_id
+""")
+
+COHORT_RETENTION_SQL = f"""
+WITH m AS ({MART_CUSTOMER_COHORTS_SQL})
+SELECT m.cohort_month, m.months_since_first, m.active_customers, z.active_customers AS cohort_size,
+       m.active_customers / z.active_customers AS retention
+FROM m LEFT JOIN m z ON z.cohort_month = m.cohort_month AND z.months_since_first = 0
+"""
+
+TOP_CUSTOMERS_BY_REGION_SQL = with_stg(f"""
+, per AS (SELECT region, customer_id, sum(rev_cents) AS rc FROM stg
+          WHERE customer_id <> 'ANONYMOUS' AND rev_cents IS NOT NULL GROUP BY ALL)
+SELECT region, CAST(row_number() OVER (PARTITION BY region ORDER BY rc DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, {cents("rc")} AS revenue
+FROM per QUALIFY rank <= 10
+""")
+
+TOP_PRODUCTS_BY_MONTH_SQL = with_stg("""
+, per AS (SELECT month, product_name, CAST(sum(quantity) AS BIGINT) AS units FROM stg
+          WHERE product_name IS NOT NULL GROUP BY ALL)
+SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY units DESC, product_name) AS INTEGER) AS rank,
+       product_name, units
+FROM per QUALIFY rank <= 5
+""")
+
+_REGION_MONTHS = """
+, rm AS (SELECT region, month, sum(rev_cents) AS rc FROM stg GROUP BY ALL)
+"""
+
+REGION_MONTH_YOY_SQL = with_stg(_REGION_MONTHS + f"""
+SELECT c.region, c.month, {cents("c.rc")} AS revenue, {cents("p.rc")} AS prev_year_revenue,
+       {cents("c.rc - p.rc")} AS change
+FROM rm c LEFT JOIN rm p ON p.region IS NOT DISTINCT FROM c.region
+                        AND p.month = CAST(c.month - INTERVAL 12 MONTH AS DATE)
+""")
+
+MONTHLY_GROWTH_SQL = with_stg(_REGION_MONTHS + f"""
+SELECT c.region, c.month, {cents("c.rc")} AS revenue, {cents("p.rc")} AS prev_revenue,
+       CASE WHEN p.rc <> 0 THEN {_cents_to_double(_round_div("(c.rc - p.rc) * 10000", "p.rc"))} END AS growth_pct
+FROM rm c LEFT JOIN rm p ON p.region IS NOT DISTINCT FROM c.region
+                        AND p.month = CAST(c.month - INTERVAL 1 MONTH AS DATE)
+""")
+
+REGION_CATEGORY_ROLLUP_SQL = with_stg(f"""
+SELECT CAST(3 - (GROUPING(month) + GROUPING(region) + GROUPING(category)) AS INTEGER) AS level,
+       month, region, category, count(DISTINCT order_id) AS orders, {cents()} AS revenue
+FROM stg GROUP BY ROLLUP (month, region, category)
+""")
+
+PRICE_BAND_OUTLIERS_SQL = with_stg("""
+SELECT b.product_name, b.category,
+       count(*) FILTER (WHERE s.unit_price < b.min_price) AS below,
+       count(*) FILTER (WHERE s.unit_price >= b.min_price AND s.unit_price <= b.max_price) AS inside,
+       count(*) FILTER (WHERE s.unit_price > b.max_price) AS above
+FROM stg s JOIN product_bands b ON s.product_name = b.product_name
+GROUP BY b.product_name, b.category
+""")
+
+CATEGORY_CONSISTENCY_SQL = with_stg("""
+SELECT product_name, list_sort(list(DISTINCT category)) AS categories, count(*) AS "rows"
+FROM stg WHERE product_name IS NOT NULL AND category IS NOT NULL
+GROUP BY product_name HAVING count(DISTINCT category) >= 2
+""")
+
+DAILY_SALES_SUMMARY_SQL = with_stg(f"""
+SELECT order_date AS summary_date, region, category,
+       CAST(count(DISTINCT order_id) AS INTEGER) AS total_orders, {cents()} AS total_revenue,
+       {mean_cents()} AS avg_order_value, CAST(count(DISTINCT customer_id) AS INTEGER) AS unique_customers
+FROM stg GROUP BY ALL
+""")
+
+BASKET_PAIRS_SQL = with_stg("""
+, items AS (SELECT DISTINCT order_id, product_name FROM stg WHERE product_name IS NOT NULL)
+SELECT a.product_name AS product_a, b.product_name AS product_b, count(*) AS orders
+FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_name < b.product_name
+GROUP BY ALL
+""")
+
+# ---------------------------------------------------------------- audits and checks
+
+_CLEAN_FLAGS = f"""
+WITH c AS (
+  SELECT *, abs({_cents('revenue')} - rev_cents) AS gap_cents,
+         abs({_cents('revenue')} - rev_cents) > 1 AS revenue_mismatch
+  FROM ({CLEAN_BASE_SQL}) b)
+"""
+
+REVENUE_MISMATCH_SUMMARY_SQL = _CLEAN_FLAGS + f"""
+SELECT region, count(*) AS "rows", count(*) FILTER (WHERE revenue_mismatch) AS mismatches,
+       count(*) FILTER (WHERE revenue_mismatch IS NULL) AS unknown,
+       {cents("coalesce(sum(gap_cents) FILTER (WHERE revenue_mismatch), 0)")} AS gap
+FROM c GROUP BY region
+"""
+
+AUDIT_CLEAN_SQL = _CLEAN_FLAGS + """
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE customer_id = 'ANONYMOUS') AS anonymous_customers,
+       count(*) FILTER (WHERE revenue_mismatch) AS revenue_mismatches
+FROM c
+"""
+
+REGION_COUNTS_SQL = f"""
+SELECT region, count(*) AS "rows" FROM ({CLEAN_BASE_SQL}) c WHERE region IS NOT NULL GROUP BY region
+"""
+
+AUDIT_RAW_SQL = """
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE customer_id IS NULL) AS null_customers,
+       count(*) FILTER (WHERE unit_price < 0) AS negative_prices,
+       count(*) FILTER (WHERE quantity = 0) AS zero_quantities,
+       count(*) FILTER (WHERE starts_with(product_name, ' ')) AS padded_products
+FROM sale_rows
+"""
+
+REGION_SPELLING_VARIANTS_SQL = f"""
+SELECT region AS raw_region, {_REGION} AS cleaned, count(*) AS "rows"
+FROM sale_rows WHERE region IS NOT NULL GROUP BY region
+"""
+
+PROFILE_SQL = """
+SELECT CAST(p AS INTEGER) AS position, n AS column_name, t AS data_type, (SELECT count(*) FROM sale_rows) AS "rows"
+FROM (VALUES (1, 'order_id', 'string'), (2, 'order_date', 'string'), (3, 'customer_id', 'string'),
+             (4, 'product_name', 'string'), (5, 'category', 'string'), (6, 'region', 'string'),
+             (7, 'quantity', 'int'), (8, 'unit_price', 'double'), (9, 'discount_pct', 'int'),
+             (10, 'revenue', 'double'), (11, 'payment_mode', 'string'), (12, 'source_file', 'string'),
+             (13, 'line_no', 'int'), (14, 'landed_at', 'timestamp')) v(p, n, t)
+"""
+
+PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY order_id NULLS LAST, order_date NULLS LAST, customer_id NULLS LAST,
+                               product_name NULLS LAST, revenue_clean NULLS LAST) AS INTEGER) AS rank,
+       order_id, order_date, customer_id, product_name, revenue_clean
+FROM lake_rows
+ORDER BY order_id NULLS LAST, order_date NULLS LAST, customer_id NULLS LAST, product_name NULLS LAST,
+         revenue_clean NULLS LAST
+LIMIT 10
+"""
+
+_WIDTHS = [("order_id", 20), ("customer_id", 20), ("product_name", 100), ("category", 50),
+           ("region", 50), ("payment_mode", 50), ("day_of_week", 20), ("pipeline_version", 10)]
+
+VARCHAR_WIDTH_VIOLATIONS_SQL = f"""
+WITH c AS (SELECT *, strftime(order_date, '%A') AS day_of_week, 'v1.0' AS pipeline_version
+           FROM ({CLEAN_BASE_SQL}) b WHERE order_date IS NOT NULL)
+SELECT * FROM (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {w} AS width, count(*) FILTER (WHERE length({c}) > {w}) AS rows_over, "
+    f"CAST(max(length({c})) AS INTEGER) AS max_length FROM c" for c, w in _WIDTHS) + """
+) WHERE rows_over > 0
+"""
+
+CHECK_NOT_NULL_SQL = f"""
+WITH src AS (SELECT * FROM ({CLEAN_BASE_SQL}) b WHERE order_date IS NOT NULL),
+     r AS ({MART_SALES_BY_REGION_SQL}),
+     p AS ({MART_PRODUCT_PERFORMANCE_SQL}),
+     k AS ({MART_CUSTOMER_COHORTS_SQL}),
+     t AS (
+       SELECT 'sales_raw' AS table_name, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS null_rows FROM src
+       UNION ALL SELECT 'sales_raw', 'unit_price', count(*) FILTER (WHERE unit_price IS NULL) FROM src
+       UNION ALL SELECT 'mart_sales_by_region', 'month', count(*) FILTER (WHERE month IS NULL) FROM r
+       UNION ALL SELECT 'mart_sales_by_region', 'region', count(*) FILTER (WHERE region IS NULL) FROM r
+       UNION ALL SELECT 'mart_sales_by_region', 'total_revenue', count(*) FILTER (WHERE total_revenue IS NULL) FROM r
+       UNION ALL SELECT 'mart_product_performance', 'product_name', count(*) FILTER (WHERE product_name IS NULL) FROM p
+       UNION ALL SELECT 'mart_customer_cohorts', 'cohort_month', count(*) FILTER (WHERE cohort_month IS NULL) FROM k)
+SELECT table_name, column_name, null_rows, null_rows = 0 AS passed FROM t
+"""
+
+CHECK_PRIMARY_KEY_SQL = with_stg("""
+, fact AS (SELECT row_number() OVER (ORDER BY order_date) AS sale_key FROM stg)
+, summary AS (SELECT order_date AS summary_date, region, category FROM stg GROUP BY ALL)
+, f AS (SELECT 'fact_sales' AS table_name,
+               (SELECT count(*) FROM fact WHERE sale_key IS NULL) AS null_key_rows,
+               (SELECT count(*) FROM (SELECT sale_key FROM fact WHERE sale_key IS NOT NULL
+                                      GROUP BY sale_key HAVING count(*) > 1)) AS repeated_keys)
+, s AS (SELECT 'daily_sales_summary' AS table_name,
+               (SELECT count(*) FROM summary WHERE summary_date IS NULL OR region IS NULL OR category IS NULL) AS null_key_rows,
+               (SELECT count(*) FROM (SELECT summary_date, region, category FROM summary
+                                      WHERE summary_date IS NOT NULL AND region IS NOT NULL AND category IS NOT NULL
+                                      GROUP BY summary_date, region, category HAVING count(*) > 1)) AS repeated_keys)
+SELECT table_name, null_key_rows, repeated_keys, null_key_rows = 0 AND repeated_keys = 0 AS passed
+FROM (SELECT * FROM f UNION ALL SELECT * FROM s)
+""")
+
+MART_RECONCILIATION_SQL = f"""
+WITH stg AS ({STG_BASE_SQL}),
+     r AS ({MART_SALES_BY_REGION_SQL}),
+     p AS ({MART_PRODUCT_PERFORMANCE_SQL}),
+     k AS ({MART_CUSTOMER_COHORTS_SQL}),
+     rl AS (SELECT region, arg_max(cumulative_revenue, (month, category IS NOT NULL, category)) AS last_cum
+            FROM r GROUP BY region),
+     t AS (
+       SELECT 'split' AS check_name, (SELECT count(*) FROM sale_rows) * 100 AS e,
+              ((SELECT count(*) FROM ({ACCEPTED_ROWS_SQL})) + (SELECT count(*) FROM ({QUARANTINE_ROWS_SQL}))) * 100 AS a,
+              0 AS g
+       UNION ALL SELECT 'region_mart', (SELECT coalesce(sum(rev_cents), 0) FROM stg),
+              (SELECT coalesce(sum({_cents('total_revenue')}), 0) FROM r), (SELECT count(total_revenue) FROM r)
+       UNION ALL SELECT 'product_mart', (SELECT coalesce(sum(rev_cents), 0) FROM stg),
+              (SELECT coalesce(sum({_cents('total_revenue')}), 0) FROM p), (SELECT count(total_revenue) FROM p)
+       UNION ALL SELECT 'cohort_mart', (SELECT coalesce(sum(rev_cents), 0) FROM stg WHERE customer_id <> 'ANONYMOUS'),
+              (SELECT coalesce(sum({_cents('cohort_revenue')}), 0) FROM k), (SELECT count(cohort_revenue) FROM k)
+       UNION ALL SELECT 'running_total', (SELECT coalesce(sum({_cents('total_revenue')}), 0) FROM r),
+              (SELECT coalesce(sum({_cents('last_cum')}), 0) FROM rl), (SELECT count(last_cum) FROM rl))
+SELECT check_name, {_cents_to_double('e')} AS expected, {_cents_to_double('a')} AS actual, abs(e - a) <= g AS passed FROM t
+"""
+
+# ---------------------------------------------------------------- landing reports
+
+_VALID_DATE = "regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(order_date, '%Y-%m-%d') IS NOT NULL"
+_LANDING_MONTH = "CAST(date_trunc('month', timezone('UTC', landed_at)) AS DATE)"
+
+LATEST_FILE_VERSIONS_SQL = f"""
+WITH latest AS (SELECT source_file, max(landed_at) AS landed_at FROM sale_rows GROUP BY source_file)
+SELECT s.* FROM sale_rows s JOIN latest USING (source_file, landed_at)
+QUALIFY row_number() OVER (PARTITION BY s.source_file, s.landed_at, s.line_no) = 1
+"""
+
+EXACT_DUPLICATE_ROWS_SQL = f"""
+SELECT source_file, landed_at, line_no, count(*) AS copies FROM sale_rows
+GROUP BY {RAW_COLS}, source_file, line_no, landed_at HAVING count(*) >= 2
+"""
+
+DUPLICATE_ORDER_IDS_SQL = """
+SELECT order_id, count(*) AS "rows", count(DISTINCT source_file) AS files,
+       count(DISTINCT order_date) AS order_dates, count(DISTINCT customer_id) AS customers
+FROM sale_rows WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 2
+"""
+
+LATE_ROWS_SQL = f"""
+WITH d AS (SELECT {_LANDING_MONTH} AS landing_month,
+                  CAST(date_trunc('month', try_strptime(order_date, '%Y-%m-%d')) AS DATE) AS order_month,
+                  source_file
+           FROM sale_rows WHERE {_VALID_DATE})
+SELECT landing_month, order_month, count(*) AS "rows", count(DISTINCT source_file) AS files
+FROM d WHERE order_month < landing_month GROUP BY ALL
+"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT {_LANDING_MONTH} AS landing_month, {REASON_EXPR} AS quarantine_reason, count(*) AS "rows",
+       count(DISTINCT source_file) AS files
+FROM sale_rows WHERE ({REASON_EXPR}) IS NOT NULL GROUP BY ALL
+"""
+
+FILE_QUALITY_SCORECARD_SQL = f"""
+WITH t AS (
+  SELECT source_file, landed_at, ({REASON_EXPR}) IS NULL AS ok, {_VALID_DATE} AS valid_date,
+         abs({_cents('revenue')} - {_round_div(f"CAST(quantity AS HUGEINT) * {_cents('unit_price')} * (100 - CAST(discount_pct AS HUGEINT))", "100")}) > 1 AS mismatch
+  FROM sale_rows),
+per AS (
+  SELECT source_file AS object_key, landed_at, count(*) AS n, count(*) FILTER (WHERE NOT ok) AS q,
+         count(*) FILTER (WHERE ok) AS acc, count(*) FILTER (WHERE ok AND NOT coalesce(valid_date, false)) AS bad_dates,
+         count(*) FILTER (WHERE ok AND mismatch) AS mm
+  FROM t GROUP BY ALL),
+copies AS (SELECT DISTINCT object_key, landed_at FROM landed_objects)
+SELECT c.object_key, c.landed_at, coalesce(n, 0) AS "rows", coalesce(q, 0) AS quarantined,
+       coalesce(acc, 0) AS accepted, coalesce(bad_dates, 0) AS invalid_dates, coalesce(mm, 0) AS mismatches
+FROM copies c LEFT JOIN per USING (object_key, landed_at)
+"""
+
+FEED_FRESHNESS_SQL = """
+WITH f AS (
+  SELECT object_key, regexp_extract(object_key, 'sales_([0-9]{8})_([^/]+)\\.csv$', 2) AS feed,
+         CAST(try_strptime(regexp_extract(object_key, 'sales_([0-9]{8})_([^/]+)\\.csv$', 1), '%Y%m%d') AS DATE) AS business_date,
+         min(landed_at) AS first_landed, max(landed_at) AS last_landed
+  FROM landed_objects GROUP BY ALL)
+SELECT feed, count(*) AS files, max(last_landed) AS last_landed_at, max(business_date) AS last_business_date,
+       CAST(max(CAST(timezone('UTC', first_landed) AS DATE) - business_date) AS INTEGER) AS max_delay_days
+FROM f GROUP BY feed
+"""
+
+FILE_INVENTORY_SQL = """
+SELECT object_key,
+       TRY_CAST(nullif(regexp_extract(object_key, '(?:^|/)year=([0-9]+)(?:/|$)', 1), '') AS INTEGER) AS year,
+       TRY_CAST(nullif(regexp_extract(object_key, '(?:^|/)month=([0-9]+)(?:/|$)', 1), '') AS INTEGER) AS month,
+       arg_max(size_bytes, landed_at) AS size_bytes, max(landed_at) AS landed_at,
+       count(DISTINCT landed_at) AS copies
+FROM landed_objects GROUP BY object_key
+"""
+
+QUARANTINE_RECOVERED_SQL = f"""
+WITH t AS (SELECT source_file, line_no, landed_at, {REASON_EXPR} AS reason FROM sale_rows),
+latest AS (SELECT source_file, max(landed_at) AS latest FROM sale_rows GROUP BY source_file),
+ok AS (SELECT DISTINCT t.source_file, t.line_no, latest AS recovered_at FROM t JOIN latest USING (source_file)
+       WHERE t.landed_at = latest AND reason IS NULL),
+before AS (SELECT t.source_file, t.line_no, arg_max(reason, t.landed_at) AS reason
+           FROM t JOIN latest USING (source_file) WHERE t.landed_at < latest AND reason IS NOT NULL GROUP BY ALL)
+SELECT source_file, line_no, reason, recovered_at FROM ok JOIN before USING (source_file, line_no)
+"""
+
+LAKE_DEDUPE_SQL = """
+SELECT order_id, order_date, customer_id, product_name, category, region, quantity, unit_price, discount_pct,
+       payment_mode, year, month, day, day_of_week, is_weekend, revenue_clean, revenue_mismatch,
+       max(processed_at) AS processed_at, pipeline_version
+FROM lake_rows GROUP BY ALL
+"""
