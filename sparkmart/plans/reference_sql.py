@@ -463,3 +463,55 @@ SELECT order_id, order_date, customer_id, product_name, category, region, quanti
        max(processed_at) AS processed_at, pipeline_version
 FROM lake_rows GROUP BY ALL
 """
+
+# ---------------------------------------------------------------- landed CSV text
+
+_SPLIT = """list_transform(regexp_extract_all(txt, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+             lambda f: nullif(CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                                   THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END, ''))"""
+
+_CSV_FIELDS = f"""
+WITH l AS (
+  SELECT object_key, line_no,
+         CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', '')
+              ELSE regexp_replace(line, '\\r$', '') END AS txt
+  FROM csv_lines),
+f AS (SELECT object_key, line_no, txt, {_SPLIT} AS fields FROM l)
+"""
+
+_INT_OK = "regexp_full_match({0}, '-?[0-9]+')"
+_DBL_OK = "regexp_full_match({0}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')"
+
+CSV_TYPED_SQL = _CSV_FIELDS + f"""
+SELECT object_key, line_no, fields[1] AS order_id, fields[2] AS order_date, fields[3] AS customer_id,
+       fields[4] AS product_name, fields[5] AS category, fields[6] AS region,
+       CASE WHEN {_INT_OK.format('fields[7]')} THEN TRY_CAST(fields[7] AS INTEGER) END AS quantity,
+       CASE WHEN {_DBL_OK.format('fields[8]')} THEN TRY_CAST(fields[8] AS DOUBLE) END AS unit_price,
+       CASE WHEN {_INT_OK.format('fields[9]')} THEN TRY_CAST(fields[9] AS INTEGER) END AS discount_pct,
+       CASE WHEN {_DBL_OK.format('fields[10]')} THEN TRY_CAST(fields[10] AS DOUBLE) END AS revenue,
+       fields[11] AS payment_mode
+FROM f WHERE line_no > 1 AND txt <> ''
+"""
+
+_HEADER = "['order_id', 'order_date', 'customer_id', 'product_name', 'category', 'region', " \
+          "'quantity', 'unit_price', 'discount_pct', 'revenue', 'payment_mode']"
+
+CSV_STRICT_SQL = _CSV_FIELDS + f"""
+, d AS (
+  SELECT object_key, line_no,
+         CASE WHEN len(fields) <> 11 THEN 'field_count'
+              WHEN (fields[7] IS NOT NULL AND NOT {_INT_OK.format('fields[7]')})
+                OR (fields[7] IS NOT NULL AND TRY_CAST(fields[7] AS INTEGER) IS NULL)
+                OR (fields[9] IS NOT NULL AND (NOT {_INT_OK.format('fields[9]')} OR TRY_CAST(fields[9] AS INTEGER) IS NULL))
+                OR (fields[8] IS NOT NULL AND NOT {_DBL_OK.format('fields[8]')})
+                OR (fields[10] IS NOT NULL AND NOT {_DBL_OK.format('fields[10]')}) THEN 'bad_value' END AS reason
+  FROM f WHERE line_no > 1 AND txt <> ''),
+h AS (SELECT object_key, bool_or(line_no = 1 AND coalesce(fields = {_HEADER}, false)) AS header_ok
+      FROM f GROUP BY object_key),
+b AS (SELECT object_key, min(line_no) AS first_bad, arg_min(reason, line_no) AS reason
+      FROM d WHERE reason IS NOT NULL GROUP BY object_key)
+SELECT h.object_key, header_ok AND b.first_bad IS NULL AS ok,
+       CASE WHEN NOT header_ok THEN 'header' ELSE b.reason END AS reason,
+       CAST(CASE WHEN header_ok THEN b.first_bad END AS INTEGER) AS first_bad_line
+FROM h LEFT JOIN b USING (object_key)
+"""
