@@ -53,26 +53,47 @@ _DATE = ("CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
          "THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END")
 
 # Clean rows without the run stamp; revenue in cents kept for exact sums.
-CLEAN_BASE_SQL = f"""
+def clean_base(source: str = "sale_rows", reason: str = REASON_EXPR) -> str:
+    return f"""
 SELECT order_id, {_DATE} AS order_date, coalesce(customer_id, 'ANONYMOUS') AS customer_id,
        trim(product_name, ' ') AS product_name, category, {_REGION} AS region,
        quantity, unit_price, discount_pct, payment_mode, revenue,
        {_round_div(f"CAST(quantity AS HUGEINT) * {_cents('unit_price')} * (100 - CAST(discount_pct AS HUGEINT))", "100")} AS rev_cents
-FROM sale_rows WHERE ({REASON_EXPR}) IS NULL
+FROM {source} WHERE ({reason}) IS NULL
 """
 
-STG_BASE_SQL = f"""
+
+CLEAN_BASE_SQL = clean_base()
+
+
+def stg_base(clean_sql: str = CLEAN_BASE_SQL) -> str:
+    return f"""
 SELECT order_id, order_date, customer_id, product_name, trim(category, ' ') AS category, region,
        quantity, unit_price, discount_pct, payment_mode,
        strftime(order_date, '%A') AS day_of_week, dayofweek(order_date) IN (0, 6) AS is_weekend,
        rev_cents, date_trunc('month', order_date)::DATE AS month
-FROM ({CLEAN_BASE_SQL}) c
+FROM ({clean_sql}) c
 WHERE order_date IS NOT NULL AND unit_price > 0 AND quantity > 0
 """
 
 
-def with_stg(body: str) -> str:
-    return f"WITH stg AS ({STG_BASE_SQL})\n{body}"
+STG_BASE_SQL = stg_base()
+
+
+def lake_stg(source: str = "lake_rows") -> str:
+    """Staging rules over rows already in the lake layout (text normalized again)."""
+    return f"""
+SELECT order_id, order_date, coalesce(customer_id, 'ANONYMOUS') AS customer_id,
+       trim(product_name, ' ') AS product_name, trim(category, ' ') AS category, {_REGION} AS region,
+       quantity, unit_price, discount_pct, payment_mode, day_of_week, is_weekend,
+       {_cents('revenue_clean')} AS rev_cents, date_trunc('month', order_date)::DATE AS month
+FROM {source}
+WHERE order_date IS NOT NULL AND order_id IS NOT NULL AND unit_price > 0 AND quantity > 0
+"""
+
+
+def with_stg(body: str, stg: str | None = None) -> str:
+    return f"WITH stg AS ({stg or STG_BASE_SQL})\n{body}"
 
 
 def mean_cents(sum_cents: str = "sum(rev_cents)", n: str = "count(rev_cents)") -> str:
@@ -83,7 +104,8 @@ def cents(sum_cents: str = "sum(rev_cents)") -> str:
     return _cents_to_double(sum_cents)
 
 
-MART_SALES_BY_REGION_SQL = with_stg(f"""
+def mart_sales_by_region_sql(stg: str | None = None) -> str:
+    return with_stg(f"""
 , g AS (
   SELECT month, region, category, count(DISTINCT order_id) AS total_orders,
          count(DISTINCT customer_id) AS unique_customers, sum(quantity) AS total_units_sold,
@@ -95,9 +117,13 @@ SELECT month, region, category, CAST(total_orders AS BIGINT) AS total_orders,
        {cents("rc")} AS total_revenue, {mean_cents("rc", "n")} AS avg_order_value,
        {cents("sum(rc) OVER (PARTITION BY region ORDER BY month, category NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")} AS cumulative_revenue
 FROM g
-""")
+""", stg)
+
+
+MART_SALES_BY_REGION_SQL = mart_sales_by_region_sql()
 
-MART_PRODUCT_PERFORMANCE_SQL = with_stg(f"""
+def mart_product_performance_sql(stg: str | None = None) -> str:
+    return with_stg(f"""
 , g AS (
   SELECT product_name, category, count(DISTINCT order_id) AS total_orders,
          sum(quantity) AS units_sold, sum(rev_cents) AS rc, count(rev_cents) AS n,
@@ -111,7 +137,10 @@ SELECT product_name, category, CAST(total_orders AS BIGINT) AS total_orders,
        CAST(unique_buyers AS BIGINT) AS unique_buyers,
        CAST(rank() OVER (PARTITION BY category ORDER BY rc DESC NULLS LAST) AS INTEGER) AS revenue_rank_in_category
 FROM g
-""")
+""", stg)
+
+
+MART_PRODUCT_PERFORMANCE_SQL = mart_product_performance_sql()
 
 FIRST_PURCHASE_SQL = with_stg("""
 SELECT customer_id, date_trunc('month', min(order_date))::DATE AS cohort_month
@@ -134,11 +163,15 @@ SELECT cohort_month, activity_month, months_since_first, customer_id,
 FROM act
 """)
 
-MART_CUSTOMER_COHORTS_SQL = with_stg(_COHORT_ACTIVITY + f"""
+def mart_customer_cohorts_sql(stg: str | None = None) -> str:
+    return with_stg(_COHORT_ACTIVITY + f"""
 SELECT cohort_month, months_since_first, CAST(count(DISTINCT customer_id) AS BIGINT) AS active_customers,
        {cents("sum(rev_cents)")} AS cohort_revenue, {mean_cents()} AS avg_revenue_per_customer
 FROM act GROUP BY ALL
-""")
+""", stg)
+
+
+MART_CUSTOMER_COHORTS_SQL = mart_customer_cohorts_sql()
 
 REVENUE_BY_REGION_SQL = f"""
 SELECT region, {cents(f"sum({_cents('revenue_clean')})")} AS revenue FROM lake_rows GROUP BY region
@@ -235,12 +268,16 @@ FROM stg WHERE product_name IS NOT NULL AND category IS NOT NULL
 GROUP BY product_name HAVING count(DISTINCT category) >= 2
 """)
 
-DAILY_SALES_SUMMARY_SQL = with_stg(f"""
+def daily_sales_summary_sql(stg: str | None = None) -> str:
+    return with_stg(f"""
 SELECT order_date AS summary_date, region, category,
        CAST(count(DISTINCT order_id) AS INTEGER) AS total_orders, {cents()} AS total_revenue,
        {mean_cents()} AS avg_order_value, CAST(count(DISTINCT customer_id) AS INTEGER) AS unique_customers
 FROM stg GROUP BY ALL
-""")
+""", stg)
+
+
+DAILY_SALES_SUMMARY_SQL = daily_sales_summary_sql()
 
 BASKET_PAIRS_SQL = with_stg("""
 , items AS (SELECT DISTINCT order_id, product_name FROM stg WHERE product_name IS NOT NULL)
@@ -515,3 +552,114 @@ SELECT h.object_key, header_ok AND b.first_bad IS NULL AS ok,
        CAST(CASE WHEN header_ok THEN b.first_bad END AS INTEGER) AS first_bad_line
 FROM h LEFT JOIN b USING (object_key)
 """
+
+# ---------------------------------------------------------------- stored data read back
+
+_LAKE_COLS = ("order_id, order_date, customer_id, product_name, category, region, quantity, unit_price, "
+              "discount_pct, payment_mode, year, month, day, day_of_week, is_weekend, revenue_clean, "
+              "revenue_mismatch, processed_at, pipeline_version")
+
+LAKE_ROWS_SQL = f"SELECT {_LAKE_COLS} FROM lake_rows"
+CATALOG_SQL_SQL = LAKE_ROWS_SQL
+COMPACT_LAKE_SQL = LAKE_ROWS_SQL
+TIMESTAMP_REWRITE_SQL = LAKE_ROWS_SQL
+MONTH_SLICE_SQL = f"SELECT {_LAKE_COLS} FROM lake_rows WHERE year = 2024 AND month = 1"
+QUARANTINE_ROUNDTRIP_SQL = QUARANTINE_ROWS_SQL
+
+_LATEST = f"({LATEST_FILE_VERSIONS_SQL})"
+
+LAND_RAW_SQL = f"""
+SELECT nullif(order_id, '') AS order_id, nullif(order_date, '') AS order_date,
+       nullif(customer_id, '') AS customer_id, nullif(product_name, '') AS product_name,
+       nullif(category, '') AS category, nullif(region, '') AS region, quantity,
+       CASE WHEN NOT isnan(unit_price) THEN unit_price END AS unit_price, discount_pct,
+       CASE WHEN NOT isnan(revenue) THEN revenue END AS revenue, nullif(payment_mode, '') AS payment_mode,
+       'sales/year=' || strftime(timezone('UTC', landed_at), '%Y') || '/month=' || strftime(timezone('UTC', landed_at), '%m') AS landing_dir
+FROM {_LATEST} v
+"""
+
+RUN_COUNTS_SQL = f"""
+SELECT count(*) AS raw_rows, count(*) FILTER (WHERE ({REASON_EXPR}) IS NOT NULL) AS quarantined_rows,
+       count(*) FILTER (WHERE ({REASON_EXPR}) IS NULL) AS clean_rows,
+       count(*) FILTER (WHERE ({REASON_EXPR}) IS NULL) AS written_rows
+FROM sale_rows
+"""
+
+# The staging view over loaded rows (clean rows with a date), as the warehouse holds them.
+_LOADED_LAKE = f"""(SELECT order_id, order_date, customer_id, product_name, category, region, quantity,
+       unit_price, discount_pct, payment_mode, strftime(order_date, '%A') AS day_of_week,
+       dayofweek(order_date) IN (0, 6) AS is_weekend,
+       {_cents_to_double('rev_cents')} AS revenue_clean
+FROM ({CLEAN_BASE_SQL}) c WHERE order_date IS NOT NULL)"""
+
+MATERIALIZE_MARTS_SQL = f"""
+WITH s AS ({lake_stg(_LOADED_LAKE)})
+SELECT 'analytics_staging' AS schema_name, 'stg_sales' AS object_name, 'view' AS kind, (SELECT count(*) FROM s) AS "rows"
+UNION ALL SELECT 'analytics_analytics', 'mart_sales_by_region', 'table', (SELECT count(*) FROM ({mart_sales_by_region_sql(lake_stg(_LOADED_LAKE))}))
+UNION ALL SELECT 'analytics_analytics', 'mart_product_performance', 'table', (SELECT count(*) FROM ({mart_product_performance_sql(lake_stg(_LOADED_LAKE))}))
+UNION ALL SELECT 'analytics_analytics', 'mart_customer_cohorts', 'table', (SELECT count(*) FROM ({mart_customer_cohorts_sql(lake_stg(_LOADED_LAKE))}))
+"""
+
+
+def _not_null_tests(source: str, stg: str) -> str:
+    return f"""
+WITH src AS (SELECT * FROM {source}),
+     r AS ({mart_sales_by_region_sql(stg)}),
+     p AS ({mart_product_performance_sql(stg)}),
+     k AS ({mart_customer_cohorts_sql(stg)}),
+     t AS (
+       SELECT 'sales_raw' AS table_name, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS null_rows FROM src
+       UNION ALL SELECT 'sales_raw', 'unit_price', count(*) FILTER (WHERE unit_price IS NULL) FROM src
+       UNION ALL SELECT 'mart_sales_by_region', 'month', count(*) FILTER (WHERE month IS NULL) FROM r
+       UNION ALL SELECT 'mart_sales_by_region', 'region', count(*) FILTER (WHERE region IS NULL) FROM r
+       UNION ALL SELECT 'mart_sales_by_region', 'total_revenue', count(*) FILTER (WHERE total_revenue IS NULL) FROM r
+       UNION ALL SELECT 'mart_product_performance', 'product_name', count(*) FILTER (WHERE product_name IS NULL) FROM p
+       UNION ALL SELECT 'mart_customer_cohorts', 'cohort_month', count(*) FILTER (WHERE cohort_month IS NULL) FROM k)
+SELECT table_name, column_name, null_rows, null_rows = 0 AS passed FROM t
+"""
+
+
+BUILD_MARTS_SQL = _not_null_tests("lake_rows", lake_stg("lake_rows"))
+
+# The date-replacing load: target rows on dates outside the batch, plus the batch.
+_VALID_REASON = REASON_EXPR.replace(
+    "    END", f"      WHEN NOT coalesce({_VALID_DATE.replace('order_date', 'order_date')}, false) THEN 'invalid_order_date'\n    END")
+_BATCH = f"""(SELECT order_id, order_date, customer_id, product_name, category, region, quantity, unit_price,
+       discount_pct, payment_mode, strftime(order_date, '%A') AS day_of_week,
+       dayofweek(order_date) IN (0, 6) AS is_weekend, {_cents_to_double('rev_cents')} AS revenue_clean
+FROM ({clean_base(_LATEST)}) c WHERE order_date IS NOT NULL)"""
+_LOADED_TARGET = f"""(SELECT order_id, order_date, customer_id, product_name, category, region, quantity, unit_price,
+       discount_pct, payment_mode, day_of_week, is_weekend, revenue_clean FROM lake_rows
+WHERE order_date IS NULL OR order_date NOT IN (SELECT order_date FROM {_BATCH} b)
+UNION ALL SELECT * FROM {_BATCH} b2)"""
+
+INCREMENTAL_REGION_MART_SQL = mart_sales_by_region_sql(lake_stg(_LOADED_TARGET))
+
+RUN_BATCH_SQL = f"""
+WITH tests AS ({_not_null_tests(_LOADED_TARGET, lake_stg(_LOADED_TARGET))})
+SELECT (SELECT count(*) FROM {_LATEST} a) AS raw_rows,
+       (SELECT count(*) FROM {_LATEST} a WHERE ({_VALID_REASON}) IS NOT NULL) AS quarantined_rows,
+       (SELECT count(*) FROM {_LATEST} a WHERE ({_VALID_REASON}) IS NULL) AS loaded_rows,
+       (SELECT count(*) FROM {_LOADED_TARGET} t) AS warehouse_rows,
+       (SELECT count(*) FROM ({lake_stg(_LOADED_TARGET)}) s) AS staged_rows,
+       CAST((SELECT count(*) FROM tests WHERE NOT passed) AS INTEGER) AS failed_checks,
+       CASE WHEN (SELECT count(*) FROM tests WHERE NOT passed) = 0 THEN 'ok' ELSE 'failed' END AS status
+"""
+
+STREAMING_DAILY_SUMMARY_SQL = daily_sales_summary_sql(stg_base(clean_base(_LATEST, _VALID_REASON)))
+
+STREAMING_QUARANTINE_MONITOR_SQL = f"""
+SELECT timezone('UTC', date_trunc('day', timezone('UTC', landed_at))) AS window_start, count(*) AS "rows",
+       count(*) FILTER (WHERE ({REASON_EXPR}) IS NOT NULL) AS quarantined, count(DISTINCT source_file) AS files
+FROM sale_rows GROUP BY ALL
+"""
+
+# The ingested lake (run stamp aside): clean rows of every file's latest copy.
+INGESTED_LAKE_SQL = f"""
+SELECT order_id, order_date, customer_id, product_name, category, region, quantity, unit_price,
+       discount_pct, payment_mode, year(order_date) AS year, month(order_date) AS month,
+       day(order_date) AS day, strftime(order_date, '%A') AS day_of_week,
+       dayofweek(order_date) IN (0, 6) AS is_weekend, {_cents_to_double('rev_cents')} AS revenue_clean,
+       abs({_cents('revenue')} - rev_cents) > 1 AS revenue_mismatch, 'v1.0' AS pipeline_version, source_file
+FROM ({clean_base(_LATEST, _VALID_REASON).replace("SELECT order_id,", "SELECT source_file, order_id,", 1)}) c
+"""
