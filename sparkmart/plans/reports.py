@@ -202,3 +202,15 @@ def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "A", "B", "C", "K", "L", "M", "Q", "X", "DataFrame", "SparkSession", "RAW_COLUMNS",
     "accepted_sales", "cleaned_sales", "staged_sales", "keys", "tables", "annotations"}]
+
+
+def generate_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """1,500 seeded rows from the folder's product price list."""
+    from sparkmart.operators import synth
+    return synth.generate_sales(spark, tables.product_bands(spark, folder))
+
+
+def inject_defects(spark: SparkSession, folder: str) -> DataFrame:
+    """The generated rows with the default defect shares applied."""
+    from sparkmart.operators import synth
+    return synth.inject_defects(synth.generate_sales(spark, tables.product_bands(spark, folder)))
