@@ -663,3 +663,16 @@ SELECT order_id, order_date, customer_id, product_name, category, region, quanti
        abs({_cents('revenue')} - rev_cents) > 1 AS revenue_mismatch, 'v1.0' AS pipeline_version, source_file
 FROM ({clean_base(_LATEST, _VALID_REASON).replace("SELECT order_id,", "SELECT source_file, order_id,", 1)}) c
 """
+
+
+def clean_lake_sql(latest: bool = False) -> str:
+    """Clean rows of every landed row (or of the latest file copies), run stamp aside."""
+    source = _LATEST if latest else "sale_rows"
+    return f"""
+SELECT order_id, order_date, customer_id, product_name, category, region, quantity, unit_price,
+       discount_pct, payment_mode, year(order_date) AS year, month(order_date) AS month,
+       day(order_date) AS day, strftime(order_date, '%A') AS day_of_week,
+       dayofweek(order_date) IN (0, 6) AS is_weekend, {_cents_to_double('rev_cents')} AS revenue_clean,
+       abs({_cents('revenue')} - rev_cents) > 1 AS revenue_mismatch, 'v1.0' AS pipeline_version
+FROM ({clean_base(source)}) c
+"""
