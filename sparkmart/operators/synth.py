@@ -93,7 +93,7 @@ def mark_smallest(df: DataFrame, draw_col: str, tie_col: str, k: int, flag: str,
     are flagged, and only that one bucket is ranked row by row."""
     if k <= 0:
         return df.withColumn(flag, F.lit(False))
-    bucket = F.shiftrightunsigned(F.col(draw_col), 64 - bucket_bits)
+    bucket = F.shiftright(F.col(draw_col), 64 - bucket_bits)
     tagged = df.withColumn("_bk", bucket)
     counts = tagged.groupBy("_bk").agg(F.count(F.lit(1)).alias("_c"))
     upto = Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, 0)
