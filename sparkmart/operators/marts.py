@@ -137,3 +137,16 @@ def monthly_trend(lake: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"),
                  money_double(F.sum(money("revenue_clean"))).alias("revenue"))
             .orderBy("year", "month"))
+
+
+def in_report_order(mart: DataFrame, name: str) -> DataFrame:
+    """A mart in its reading order: month then region (regional), revenue highest
+    first (products), cohort then age (cohorts). Stored tables keep no order; this is
+    for the returned frame."""
+    orders = {
+        "mart_sales_by_region": [F.col("month"), F.col("region").asc_nulls_first(),
+                                 F.col("category").asc_nulls_first()],
+        "mart_product_performance": [F.col("total_revenue").desc_nulls_last()],
+        "mart_customer_cohorts": [F.col("cohort_month"), F.col("months_since_first")],
+    }
+    return mart.orderBy(*orders[name])

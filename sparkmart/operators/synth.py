@@ -46,10 +46,14 @@ def _pick(values: list, index: Column) -> Column:
 def generate_sales(spark: SparkSession, bands: DataFrame, n: int = 1500, seed: int = 42,
                    start: dt.date = dt.date(2024, 1, 1), days: int = 365,
                    regions: list[str] | None = None, payment_modes: list[str] | None = None,
-                   customers: int = 200, num_partitions: int | None = None) -> DataFrame:
+                   customers: int = 200, num_partitions: int | None = None,
+                   id_prefix: str = "ORD-", id_width: int = 5,
+                   price_band: tuple[float, float] | None = None) -> DataFrame:
     """``n`` raw sales rows drawn from the price list ``bands`` (product, category,
-    min and max price). Prices are whole cents inside the product's band; revenue
-    follows the cleaning rule; no value is null."""
+    min and max price). Prices are whole cents inside the product's band (or inside
+    ``price_band`` for every product); revenue follows the cleaning rule; no value is
+    null. Order ids are ``id_prefix`` plus the row number padded to ``id_width``
+    digits, wider when needed."""
     regions = regions or REGIONS
     payment_modes = payment_modes or PAYMENT_MODES
     catalog = bands.select("product_name", "category", "min_price", "max_price")
@@ -60,11 +64,14 @@ def generate_sales(spark: SparkSession, bands: DataFrame, n: int = 1500, seed: i
         (F.row_number().over(Window.orderBy("product_name")) - 1).alias("_p"), "product_name", "category",
         F.round(F.col("min_price") * 100).cast("long").alias("_lo"),
         F.round(F.col("max_price") * 100).cast("long").alias("_hi"))
-    width = max(5, len(str(n)))
+    width = max(id_width, len(str(n)))
+    if price_band is not None:
+        indexed = (indexed.withColumn("_lo", F.lit(round(price_band[0] * 100)).cast("long"))
+                   .withColumn("_hi", F.lit(round(price_band[1] * 100)).cast("long")))
     i = F.col("id")
     rows = spark.range(1, n + 1, numPartitions=num_partitions).select(
         i, draw(seed, i, "product", size).alias("_p"),
-        F.concat(F.lit("ORD-"), F.lpad(i.cast("string"), width, "0")).alias("order_id"),
+        F.concat(F.lit(id_prefix), F.lpad(i.cast("string"), width, "0")).alias("order_id"),
         F.date_format(F.date_add(F.lit(start), draw(seed, i, "date", days).cast("int")), "yyyy-MM-dd")
         .alias("order_date"),
         F.concat(F.lit("CUST-"), F.lpad((draw(seed, i, "customer", customers) + 1).cast("string"), 4, "0"))
@@ -130,3 +137,18 @@ def inject_defects(df: DataFrame, seed: int = 42, rates: dict[str, float] | None
         .otherwise(F.col("product_name")),
     }
     return out.select(*[fixes.get(c, F.col(c)).alias(c) for c in RAW_COLUMNS])
+
+
+def preset(name: str, run_date: dt.date | None = None) -> dict:
+    """Generator settings for the three standard batches: a dirty-ready year, a clean
+    month spanning two partitions, and a clean day."""
+    if name == "year":
+        return {"n": 1500, "seed": 42, "start": dt.date(2024, 1, 1), "days": 365}
+    if name == "month":
+        return {"n": 200, "seed": 99, "start": dt.date(2024, 6, 1), "days": 31, "id_prefix": "ORD-JUNE-",
+                "id_width": 4, "price_band": (300.0, 120000.0), "payment_modes": ["UPI", "Credit Card", "COD"]}
+    if name == "day":
+        day = run_date or dt.date.today()
+        return {"n": 100, "seed": int(day.strftime("%Y%m%d")), "start": day, "days": 1,
+                "id_prefix": f"ORD-{day:%Y%m%d}-", "id_width": 3, "payment_modes": ["UPI", "Credit Card", "COD"]}
+    raise ValueError(f"unknown preset {name!r}")

@@ -37,15 +37,18 @@ def staged_sales(spark: SparkSession, folder: str, processed_at=None) -> DataFra
 
 
 def sales_by_region_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return M.mart_sales_by_region(staged_sales(spark, folder))
+    mart = M.mart_sales_by_region(staged_sales(spark, folder))
+    return M.in_report_order(mart, "mart_sales_by_region")
 
 
 def product_performance_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return M.mart_product_performance(staged_sales(spark, folder))
+    mart = M.mart_product_performance(staged_sales(spark, folder))
+    return M.in_report_order(mart, "mart_product_performance")
 
 
 def customer_cohorts_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return M.mart_customer_cohorts(staged_sales(spark, folder))
+    mart = M.mart_customer_cohorts(staged_sales(spark, folder))
+    return M.in_report_order(mart, "mart_customer_cohorts")
 
 
 def customer_first_purchase(spark: SparkSession, folder: str) -> DataFrame:

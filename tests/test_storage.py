@@ -129,3 +129,14 @@ def test_clustered_table_is_bucketed(spark, tmp_path):
     desc = {r["col_name"]: r["data_type"] for r in spark.sql("DESCRIBE TABLE EXTENDED warehouse.t_fact").collect()}
     assert desc["Num Buckets"] == "4" and "region" in desc["Bucket Columns"]
     assert back.count() == 30
+
+
+def test_typed_tables_enforce_widths(spark, tmp_path):
+    names = W.create_typed_tables(spark, str(tmp_path / "typed"))
+    assert names == ["staging.sales_raw", "analytics.fact_sales", "analytics.daily_sales_summary"]
+    rows = C.loaded(_clean(spark, [raw_row("A", "2024-01-02")])).drop("year", "month")
+    W.load_table(rows, "staging.sales_raw")
+    assert spark.table("staging.sales_raw").count() == 1
+    too_long = C.loaded(_clean(spark, [raw_row("B" * 25, "2024-01-02")])).drop("year", "month")
+    with pytest.raises(Exception):
+        W.load_table(too_long, "staging.sales_raw")
