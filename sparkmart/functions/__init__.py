@@ -2,7 +2,7 @@
 
 from sparkmart.functions.columns import (
     fill_anonymous, is_weekend, month_diff, month_start, normalize_region, parse_order_date,
-    trim_spaces, valid_order_date, weekday_name,
+    trim_spaces, utc_date, valid_order_date, weekday_name,
 )
 from sparkmart.functions.money import (
     exact_mean, money, money_double, net_revenue, ratio_half_up, revenue_mismatch,
@@ -11,5 +11,5 @@ from sparkmart.functions.money import (
 __all__ = [
     "exact_mean", "fill_anonymous", "is_weekend", "money", "money_double", "month_diff",
     "month_start", "net_revenue", "normalize_region", "parse_order_date", "ratio_half_up",
-    "revenue_mismatch", "trim_spaces", "valid_order_date", "weekday_name",
+    "revenue_mismatch", "trim_spaces", "utc_date", "valid_order_date", "weekday_name",
 ]

@@ -69,3 +69,9 @@ def month_diff(start: Column | str, end: Column | str) -> Column:
     """Whole calendar months from ``start`` to ``end``."""
     s, e = _col(start), _col(end)
     return ((F.year(e) * 12 + F.month(e)) - (F.year(s) * 12 + F.month(s))).cast("int")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(micros_per_day)).cast("int"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.functions import month_start, valid_order_date
+from sparkmart.functions import month_start, utc_date, valid_order_date
 from sparkmart.operators import quality as Q
 from sparkmart.operators.clean import clean_sales
 from sparkmart.schemas import LANDING_COLUMNS, RAW_COLUMNS
@@ -51,8 +51,8 @@ def duplicate_order_ids(sale_rows: DataFrame) -> DataFrame:
 
 
 def landing_month(col: str = "landed_at"):
-    """First day of the UTC month of a landing time (the session runs in UTC)."""
-    return month_start(F.to_date(F.col(col)))
+    """First day of the UTC month of a landing time."""
+    return month_start(utc_date(col))
 
 
 def late_rows(sale_rows: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def feed_freshness(objects: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("files"),
                  F.max("_last").alias("last_landed_at"),
                  F.max("business_date").alias("last_business_date"),
-                 F.max(F.datediff(F.to_date("_first"), F.col("business_date"))).cast("int")
+                 F.max(F.datediff(utc_date("_first"), F.col("business_date"))).cast("int")
                  .alias("max_delay_days")))
 
 

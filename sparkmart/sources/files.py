@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkmart.functions import utc_date
 from sparkmart.operators.quality import REASON
 from sparkmart.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
@@ -48,8 +49,7 @@ def land_raw(df: DataFrame, root: str) -> DataFrame:
 
     Each landing date goes to its own task (partitioned by date index), so a date is
     one file; dates share nothing. Returns the written files: path and directory."""
-    day = F.to_date("landed_at")
-    dated = df.withColumn("_day", day)
+    dated = df.withColumn("_day", utc_date("landed_at"))
     days = dated.select("_day").distinct()
     n_days = days.count()
     if n_days == 0:
