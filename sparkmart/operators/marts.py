@@ -101,11 +101,21 @@ def cohort_activity(stg: DataFrame) -> DataFrame:
 
 def mart_customer_cohorts(stg: DataFrame) -> DataFrame:
     """Per cohort month and age in months: active customers, revenue and mean row
-    revenue. Months without activity have no row."""
-    return (cohort_activity(stg)
-            .groupBy("cohort_month", "months_since_first")
-            .agg(F.countDistinct("customer_id").alias("active_customers"),
-                 revenue_sum().alias("_rev"), revenue_count().alias("_n"))
+    revenue. Months without activity have no row.
+
+    Rows are first reduced to one per customer and month (exact revenue sum and
+    count), so the first-purchase lookup and the join see at most one row per
+    customer-month however many rows a key account has; a customer is then counted
+    once per (cohort, age) group by construction."""
+    monthly = (known_customers(stg)
+               .groupBy("customer_id", month_start("order_date").alias("activity_month"))
+               .agg(revenue_sum().alias("_rev"), revenue_count().alias("_n")))
+    first = monthly.groupBy("customer_id").agg(F.min("activity_month").alias("cohort_month"))
+    return (monthly.join(first, "customer_id", "inner")
+            .groupBy("cohort_month",
+                     month_diff("cohort_month", "activity_month").alias("months_since_first"))
+            .agg(F.count(F.lit(1)).alias("active_customers"),
+                 F.sum("_rev").alias("_rev"), F.sum("_n").alias("_n"))
             .select("cohort_month", "months_since_first", "active_customers",
                     money_double(F.col("_rev")).alias("cohort_revenue"),
                     exact_mean(F.col("_rev"), F.col("_n")).alias("avg_revenue_per_customer")))
