@@ -149,3 +149,66 @@ def lake_dedupe(lake: DataFrame) -> DataFrame:
     keys = [c for c in lake.columns if c != "processed_at"]
     return (lake.groupBy(*keys).agg(F.max("processed_at").alias("processed_at"))
             .select(*lake.columns))
+
+
+def reupload_diffs(sale_rows: DataFrame) -> DataFrame:
+    """What each re-upload changed: per copy of a file that replaced an earlier copy,
+    lines added, removed and changed against the copy just before it, and the exact
+    recomputed revenue of accepted lines before and after.
+
+    Copies are numbered per file from the small table of copies; line contents are
+    matched on (file, line) by a full outer join of each copy with its predecessor."""
+    from pyspark.sql import Window
+    from sparkmart.functions import money, net_revenue
+
+    lines = sale_rows.dropDuplicates(["source_file", "landed_at", "line_no"])
+    copies = lines.select("source_file", "landed_at").distinct()
+    prev = Window.partitionBy("source_file").orderBy("landed_at")
+    pairs = (copies.withColumn("previous_landed_at", F.lag("landed_at").over(prev))
+             .filter(F.col("previous_landed_at").isNotNull()))
+    ok = Q.quarantine_reason().isNull()
+    value = F.when(ok, net_revenue("quantity", "unit_price", "discount_pct"))
+    content = F.struct(*RAW_COLUMNS)
+    tagged = lines.select("source_file", "landed_at", "line_no", content.alias("_row"), value.alias("_rev"))
+    new = (tagged.join(pairs, ["source_file", "landed_at"], "inner")
+           .select("source_file", "landed_at", "previous_landed_at", "line_no",
+                   F.col("_row").alias("_new"), F.col("_rev").alias("_new_rev")))
+    old = (tagged.join(pairs.select("source_file", F.col("landed_at").alias("_next"),
+                                    F.col("previous_landed_at").alias("landed_at")),
+                       ["source_file", "landed_at"], "inner")
+           .select("source_file", F.col("_next").alias("landed_at"),
+                   F.col("landed_at").alias("previous_landed_at"), "line_no",
+                   F.col("_row").alias("_old"), F.col("_rev").alias("_old_rev")))
+    both = new.join(old, ["source_file", "landed_at", "previous_landed_at", "line_no"], "full_outer")
+    return (both.groupBy("source_file", "landed_at", "previous_landed_at")
+            .agg(F.count_if(F.col("_old").isNull()).alias("lines_added"),
+                 F.count_if(F.col("_new").isNull()).alias("lines_removed"),
+                 F.count_if(F.col("_new").isNotNull() & F.col("_old").isNotNull()
+                            & ~F.col("_new").eqNullSafe(F.col("_old"))).alias("lines_changed"),
+                 F.sum(money(F.col("_old_rev"))).cast("double").alias("revenue_before"),
+                 F.sum(money(F.col("_new_rev"))).cast("double").alias("revenue_after")))
+
+
+def late_revenue_by_month(sale_rows: DataFrame) -> DataFrame:
+    """How much of each business month's staged revenue landed after that month:
+    rows and exact revenue landing in the month itself or earlier, landing later,
+    and the late share of revenue. Read over the current landing (latest copies)."""
+    from sparkmart.functions import exact_mean, money, money_double
+
+    current = latest_file_versions(sale_rows)
+    clean = clean_sales(Q.accepted(current), keep=["landed_at"])
+    staged = (clean.filter(F.col("order_date").isNotNull() & (F.col("unit_price") > 0) & (F.col("quantity") > 0))
+              .select(month_start("order_date").alias("order_month"),
+                      landing_month().alias("_landing_month"), F.col("revenue_clean").alias("revenue")))
+    late = F.col("_landing_month") > F.col("order_month")
+    rev = money("revenue")
+    return (staged.groupBy("order_month")
+            .agg(F.count_if(~late).alias("rows_on_time"), F.count_if(late).alias("rows_late"),
+                 F.sum(F.when(~late, rev)).alias("_on"), F.sum(F.when(late, rev)).alias("_late"))
+            .select("order_month", "rows_on_time", "rows_late",
+                    money_double(F.coalesce("_on", F.lit(0).cast("decimal(30,2)"))).alias("revenue_on_time"),
+                    money_double(F.coalesce("_late", F.lit(0).cast("decimal(30,2)"))).alias("revenue_late"),
+                    exact_mean(F.coalesce("_late", F.lit(0).cast("decimal(30,2)")),
+                               F.coalesce("_on", F.lit(0).cast("decimal(30,2)"))
+                               + F.coalesce("_late", F.lit(0).cast("decimal(30,2)")), places=4)
+                    .alias("late_share")))

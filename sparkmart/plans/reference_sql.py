@@ -676,3 +676,45 @@ SELECT order_id, order_date, customer_id, product_name, category, region, quanti
        abs({_cents('revenue')} - rev_cents) > 1 AS revenue_mismatch, 'v1.0' AS pipeline_version
 FROM ({clean_base(source)}) c
 """
+
+# ---------------------------------------------------------------- added reports
+
+REUPLOAD_DIFFS_SQL = f"""
+WITH lines AS (SELECT * FROM sale_rows QUALIFY row_number() OVER (PARTITION BY source_file, landed_at, line_no) = 1),
+copies AS (SELECT DISTINCT source_file, landed_at FROM lines),
+pairs AS (SELECT source_file, landed_at, lag(landed_at) OVER (PARTITION BY source_file ORDER BY landed_at) AS previous_landed_at
+          FROM copies QUALIFY previous_landed_at IS NOT NULL),
+t AS (SELECT source_file, landed_at, line_no,
+             (order_id, order_date, customer_id, product_name, category, region, quantity, unit_price,
+              discount_pct, revenue, payment_mode) AS row_value,
+             CASE WHEN ({REASON_EXPR}) IS NULL THEN
+               {_round_div(f"CAST(quantity AS HUGEINT) * {_cents('unit_price')} * (100 - CAST(discount_pct AS HUGEINT))", "100")}
+             END AS rc
+      FROM lines),
+n AS (SELECT t.source_file, t.landed_at, p.previous_landed_at, t.line_no, t.row_value AS new_row, t.rc AS new_rc
+      FROM t JOIN pairs p USING (source_file, landed_at)),
+o AS (SELECT t.source_file, p.landed_at, p.previous_landed_at, t.line_no, t.row_value AS old_row, t.rc AS old_rc
+      FROM t JOIN pairs p ON t.source_file = p.source_file AND t.landed_at = p.previous_landed_at),
+b AS (SELECT * FROM n FULL OUTER JOIN o USING (source_file, landed_at, previous_landed_at, line_no))
+SELECT source_file, landed_at, previous_landed_at,
+       count(*) FILTER (WHERE old_row IS NULL) AS lines_added,
+       count(*) FILTER (WHERE new_row IS NULL) AS lines_removed,
+       count(*) FILTER (WHERE new_row IS NOT NULL AND old_row IS NOT NULL AND new_row IS DISTINCT FROM old_row) AS lines_changed,
+       {cents("sum(old_rc)")} AS revenue_before, {cents("sum(new_rc)")} AS revenue_after
+FROM b GROUP BY ALL
+"""
+
+LATE_REVENUE_BY_MONTH_SQL = f"""
+WITH c AS (
+  SELECT date_trunc('month', order_date)::DATE AS order_month, landing_month, rev_cents
+  FROM ({clean_base(f"(SELECT *, {_LANDING_MONTH} AS landing_month FROM {_LATEST} v)").replace("SELECT order_id,", "SELECT landing_month, order_id,", 1)}) x
+  WHERE order_date IS NOT NULL AND unit_price > 0 AND quantity > 0),
+g AS (SELECT order_month, count(*) FILTER (WHERE landing_month <= order_month) AS rows_on_time,
+             count(*) FILTER (WHERE landing_month > order_month) AS rows_late,
+             coalesce(sum(rev_cents) FILTER (WHERE landing_month <= order_month), 0) AS on_c,
+             coalesce(sum(rev_cents) FILTER (WHERE landing_month > order_month), 0) AS late_c
+      FROM c GROUP BY order_month)
+SELECT order_month, rows_on_time, rows_late, {cents("on_c")} AS revenue_on_time, {cents("late_c")} AS revenue_late,
+       CASE WHEN on_c + late_c <> 0 THEN CAST(CAST(CAST({_round_div("late_c * 10000", "on_c + late_c")} AS HUGEINT) * 0.0001 AS VARCHAR) AS DOUBLE) END AS late_share
+FROM g
+"""

@@ -199,9 +199,7 @@ def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return K.mart_reconciliation(raw, Q.tag_reasons(raw), stg)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "A", "B", "C", "K", "L", "M", "Q", "X", "DataFrame", "SparkSession", "RAW_COLUMNS",
-    "accepted_sales", "cleaned_sales", "staged_sales", "keys", "tables", "annotations"}]
+
 
 
 def generate_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,3 +212,16 @@ def inject_defects(spark: SparkSession, folder: str) -> DataFrame:
     """The generated rows with the default defect shares applied."""
     from sparkmart.operators import synth
     return synth.inject_defects(synth.generate_sales(spark, tables.product_bands(spark, folder)))
+
+
+def reupload_diffs(spark: SparkSession, folder: str) -> DataFrame:
+    return L.reupload_diffs(tables.sale_rows(spark, folder))
+
+
+def late_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return L.late_revenue_by_month(tables.sale_rows(spark, folder))
+
+
+__all__ = [n for n in dir() if not n.startswith("_") and n not in {
+    "A", "B", "C", "K", "L", "M", "Q", "X", "DataFrame", "SparkSession", "RAW_COLUMNS",
+    "accepted_sales", "cleaned_sales", "staged_sales", "keys", "tables", "annotations"}]
