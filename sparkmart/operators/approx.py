@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions import month_start
@@ -63,9 +63,9 @@ def approx_heavy_customers(stg: DataFrame, min_share: float = 0.01, counters: in
         _misra_gries("customer_id", counters), "customer_id string, est long, rows long")
     merged = (summaries.groupBy("customer_id")
               .agg(F.sum("est").alias("est"), F.sum("rows").alias("rows")))
-    total = merged.agg(F.sum("rows").alias("_n"))
-    cand = merged.filter(F.col("rows") == 0)
-    joined = cand.withColumn("_k", F.lit(1)).join(total.withColumn("_k", F.lit(1)), "_k")
+    # The merged summaries hold at most (partitions x counters) rows, so the grand
+    # total can be a window over all of them.
+    with_total = merged.withColumn("_n", F.sum("rows").over(Window.partitionBy()))
     share = (F.col("est") / F.col("_n")) + F.lit(eps / 2)
-    return (joined.filter(F.col("est") >= F.lit(min_share - eps) * F.col("_n"))
+    return (with_total.filter((F.col("rows") == 0) & (F.col("est") >= F.lit(min_share - eps) * F.col("_n")))
             .select("customer_id", share.alias("share")))

@@ -103,21 +103,21 @@ def check_not_null(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
 
 
 def primary_key_report(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    """Null and repeated keys of a table whose storage does not enforce them."""
-    any_null = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull()
-    nulls = df.agg(F.count_if(any_null).alias("null_key_rows"))
-    repeated = (df.filter(~any_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-                .agg(F.count_if(F.col("_n") > 1).alias("repeated_keys")))
-    return _one_row_pair(nulls, repeated).select(
+    """Null and repeated keys of a table whose storage does not enforce them.
+
+    One grouping by the key columns (nulls form their own groups) answers both:
+    rows in groups with a null key part, and non-null keys on more than one row."""
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_null", any_null)
+    return groups.agg(
+        F.coalesce(F.sum(F.when(F.col("_null"), F.col("_n"))), F.lit(0)).alias("null_key_rows"),
+        F.count_if(~F.col("_null") & (F.col("_n") > 1)).alias("repeated_keys")).select(
         F.lit(table).alias("table_name"), "null_key_rows", "repeated_keys",
         ((F.col("null_key_rows") == 0) & (F.col("repeated_keys") == 0)).alias("passed"))
 
 
-def _one_row_pair(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Put two one-row results side by side (joined on a constant key)."""
-    return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")
-
-
 def raise_on_failures(results: DataFrame, passed_col: str = "passed") -> DataFrame:
     """Stop a run when any check row did not pass; returns the results otherwise."""
     failed = results.filter(~F.col(passed_col)).count()
@@ -126,18 +126,24 @@ def raise_on_failures(results: DataFrame, passed_col: str = "passed") -> DataFra
     return results
 
 
-def _money_total(df: DataFrame, col: str, label: str) -> DataFrame:
-    """Exact sum of a money column (0 when empty) and how many values it adds up."""
+def _money_total(df: DataFrame, col: str, check: str, side: str) -> DataFrame:
+    """One partial row of a check: the exact sum of a money column on one side
+    (0 when empty) and, for the actual side, how many values it adds up."""
     from sparkmart.functions import money
-    return df.agg(F.coalesce(F.sum(money(col)), F.lit(0).cast("decimal(30,2)")).alias(label),
-                  F.count(money(col)).alias(f"{label}_n"))
+    total = F.coalesce(F.sum(money(col)), F.lit(0).cast("decimal(30,2)"))
+    zero = F.lit(0).cast("decimal(30,2)")
+    return df.agg(F.lit(check).alias("check_name"),
+                  (total if side == "e" else zero).alias("e"),
+                  (total if side == "a" else zero).alias("a"),
+                  (F.count(money(col)) if side == "a" else F.lit(0).cast("bigint")).alias("g"))
 
 
 def mart_reconciliation(raw: DataFrame, tagged: DataFrame, stg: DataFrame) -> DataFrame:
     """Check that staging and the marts agree on counts and revenue.
 
     Each check compares an expected and an actual exact sum; a check passes when they
-    differ by at most one cent per rounded value summed into ``actual``."""
+    differ by at most one cent per rounded value summed into ``actual``. Every side is
+    one aggregation; the sides are stacked and summed per check."""
     from sparkmart.operators import marts as M
 
     region_mart = M.mart_sales_by_region(stg)
@@ -146,32 +152,28 @@ def mart_reconciliation(raw: DataFrame, tagged: DataFrame, stg: DataFrame) -> Da
     last_key = F.struct("month", F.col("category").isNotNull(), "category")
     region_last = region_mart.groupBy("region").agg(
         F.max_by("cumulative_revenue", last_key).alias("last_cumulative"))
-
-    split = tagged.agg(
-        F.count(F.lit(1)).cast("decimal(30,2)").alias("e"),
-        (F.count_if(F.col("quarantine_reason").isNull())
-         + F.count_if(F.col("quarantine_reason").isNotNull())).cast("decimal(30,2)").alias("a"),
-        F.lit(0).cast("bigint").alias("g"))
-    stg_total = _money_total(stg, "revenue", "e")
-    checks = [
-        ("split", split),
-        ("region_mart", _pair(stg_total, _money_total(region_mart, "total_revenue", "a"))),
-        ("product_mart", _pair(stg_total, _money_total(product_mart, "total_revenue", "a"))),
-        ("cohort_mart", _pair(_money_total(stg.filter(F.col("customer_id") != "ANONYMOUS"), "revenue", "e"),
-                              _money_total(cohort_mart, "cohort_revenue", "a"))),
-        ("running_total", _pair(_money_total(region_mart, "total_revenue", "e"),
-                                _money_total(region_last, "last_cumulative", "a"))),
+    known = stg.filter(F.col("customer_id") != "ANONYMOUS")
+
+    parts = [
+        tagged.agg(F.lit("split").alias("check_name"),
+                   F.count(F.lit(1)).cast("decimal(30,2)").alias("e"),
+                   (F.count_if(F.col("quarantine_reason").isNull())
+                    + F.count_if(F.col("quarantine_reason").isNotNull())).cast("decimal(30,2)").alias("a"),
+                   F.lit(0).cast("bigint").alias("g")),
+        _money_total(stg, "revenue", "region_mart", "e"),
+        _money_total(region_mart, "total_revenue", "region_mart", "a"),
+        _money_total(stg, "revenue", "product_mart", "e"),
+        _money_total(product_mart, "total_revenue", "product_mart", "a"),
+        _money_total(known, "revenue", "cohort_mart", "e"),
+        _money_total(cohort_mart, "cohort_revenue", "cohort_mart", "a"),
+        _money_total(region_mart, "total_revenue", "running_total", "e"),
+        _money_total(region_last, "last_cumulative", "running_total", "a"),
     ]
-    out = None
-    for name, row in checks:
-        r = row.select(F.lit(name).alias("check_name"), F.round("e", 2).alias("e"),
-                       F.round("a", 2).alias("a"), F.col("g").cast("bigint").alias("g"))
-        out = r if out is None else out.unionByName(r)
-    return out.select(
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    sums = stacked.groupBy("check_name").agg(F.round(F.sum("e"), 2).alias("e"), F.round(F.sum("a"), 2).alias("a"),
+                                             F.sum("g").alias("g"))
+    return sums.select(
         "check_name", F.col("e").cast("double").alias("expected"), F.col("a").cast("double").alias("actual"),
         (F.abs(F.col("e") - F.col("a")) <= F.col("g") * F.lit("0.01").cast("decimal(3,2)")).alias("passed"))
-
-
-def _pair(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """One expected total beside one actual total; ``g`` counts the actual's values."""
-    return _one_row_pair(expected.select("e"), actual.select("a", F.col("a_n").alias("g")))

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions import (
-    fill_anonymous, is_weekend, money, net_revenue, normalize_region, parse_order_date,
+    fill_anonymous, is_weekend, net_revenue, normalize_region, parse_order_date,
     revenue_mismatch, trim_spaces, weekday_name,
 )
-from sparkmart.schemas import CLEAN_COLUMNS, PIPELINE_VERSION, STG_COLUMNS
+from sparkmart.schemas import PIPELINE_VERSION
 
 
 def audit_stamp(processed_at: dt.datetime | Column | None = None,
@@ -86,16 +86,3 @@ def stg_sales(clean: DataFrame, renormalize: bool = True) -> DataFrame:
         "day_of_week", "is_weekend", F.col("revenue_clean").alias("revenue"),
         "processed_at", "pipeline_version")
 
-
-def clean_columns(df: DataFrame) -> DataFrame:
-    """Project to the lake layout in its column order."""
-    return df.select(*CLEAN_COLUMNS)
-
-
-def stg_columns(df: DataFrame) -> DataFrame:
-    return df.select(*STG_COLUMNS)
-
-
-def revenue_money(col: str = "revenue") -> Column:
-    """Row revenue as an exact decimal, for sums and means."""
-    return money(col)

@@ -14,7 +14,6 @@ from sparkmart.operators import landing as L
 from sparkmart.operators import marts as M
 from sparkmart.operators import quality as Q
 from sparkmart.plans.sales import accepted_sales, cleaned_sales, staged_sales
-from sparkmart.schemas import RAW_COLUMNS
 from sparkmart.sources import tables
 
 
@@ -223,5 +222,5 @@ def late_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "A", "B", "C", "K", "L", "M", "Q", "X", "DataFrame", "SparkSession", "RAW_COLUMNS",
+    "A", "B", "C", "K", "L", "M", "Q", "X", "DataFrame", "SparkSession",
     "accepted_sales", "cleaned_sales", "staged_sales", "keys", "tables", "annotations"}]

@@ -1,7 +1,6 @@
 """Surrogate keys, and the shape of the physical plans (pruning, pushdown, no
 Python, no needless shuffles)."""
 
-from pyspark.sql import functions as F
 
 from sparkmart.operators import analytics, keys
 from sparkmart.plans import reports
