@@ -171,25 +171,32 @@ def compact_lake(spark: SparkSession, src: str, dst: str,
                  target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Rewrite a lake into few files per (year, month) near a target size.
 
-    Each partition's current size comes from the file listing; its rows are spread
-    over ceil(size / target) hash groups and each group is written by one task, so
-    a partition ends up with about that many files. Written to ``dst`` (never in
-    place); returns the compacted lake."""
+    Each partition's current size comes from the file listing, giving it
+    ceil(size / target) output files. Rows are hashed to one of their partition's
+    files, every output file gets a dense number (offsets from a running sum over
+    the small per-partition table), and each number is written by exactly one task.
+    Written to ``dst`` (never in place); returns the compacted lake."""
     files = list_data_files(spark, src)
-    part = (files
-            .select(F.regexp_extract("path", r"year=([^/]+)/", 1).alias("_y"),
-                    F.regexp_extract("path", r"month=([^/]+)/", 1).alias("_m"), "length")
-            .groupBy("_y", "_m").agg(F.sum("length").alias("_bytes"))
-            .select(F.when(F.col("_y") != "__HIVE_DEFAULT_PARTITION__", F.col("_y")).try_cast("int").alias("year"),
-                    F.when(F.col("_m") != "__HIVE_DEFAULT_PARTITION__", F.col("_m")).try_cast("int").alias("month"),
-                    F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_file_bytes))).cast("int")
-                    .alias("_files")))
+    default = "__HIVE_DEFAULT_PARTITION__"
+    sizes = (files
+             .select(F.regexp_extract("path", r"year=([^/]+)/", 1).alias("_y"),
+                     F.regexp_extract("path", r"month=([^/]+)/", 1).alias("_m"), "length")
+             .groupBy("_y", "_m").agg(F.sum("length").alias("_bytes"))
+             .select(F.when(F.col("_y") != default, F.col("_y")).try_cast("int").alias("_year"),
+                     F.when(F.col("_m") != default, F.col("_m")).try_cast("int").alias("_month"),
+                     F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_file_bytes))).cast("int")
+                     .alias("_files")))
+    before = Window.orderBy(F.col("_year").asc_nulls_first(), F.col("_month").asc_nulls_first())
+    plan = sizes.withColumn("_first", F.coalesce(F.sum("_files").over(
+        before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("int"))
+    n_files = int(plan.agg(F.sum("_files")).first()[0] or 1)
     lake = read_lake(spark, src)
-    n_groups = max(1, int(part.agg(F.sum("_files")).first()[0] or 1))
-    grouped = (lake.join(part, lake["year"].eqNullSafe(part["year"]) & lake["month"].eqNullSafe(part["month"]), "left")
-               .select(lake["*"], F.coalesce(part["_files"], F.lit(1)).alias("_files"))
-               .withColumn("_g", F.pmod(F.xxhash64(*CLEAN_COLUMNS), F.col("_files"))))
-    (grouped.repartition(n_groups, "year", "month", "_g").drop("_files", "_g")
+    cond = lake["year"].eqNullSafe(plan["_year"]) & lake["month"].eqNullSafe(plan["_month"])
+    numbered = (lake.join(plan, cond, "left")
+                .withColumn("_file", (F.coalesce(F.col("_first"), F.lit(0))
+                                      + F.pmod(F.xxhash64(*CLEAN_COLUMNS), F.coalesce(F.col("_files"), F.lit(1))))
+                            .cast("int")))
+    (numbered.repartitionById(n_files, "_file").select(*CLEAN_COLUMNS)
      .write.mode("errorifexists").partitionBy("year", "month").parquet(dst))
     return read_lake(spark, dst)
 
