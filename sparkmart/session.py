@@ -47,7 +47,6 @@ def apply_settings(spark: SparkSession) -> None:
     """Pin the runtime settings the jobs depend on (UTC above all)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    ensure_checkpoint_dir(spark)
 
 
 def _is_local(spark: SparkSession) -> bool:

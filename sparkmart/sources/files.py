@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from sparkmart.functions import utc_date
 from sparkmart.operators.quality import REASON
 from sparkmart.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from sparkmart.session import ensure_checkpoint_dir
 
 QUARANTINE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [
     T.StructField(REASON, T.StringType()), T.StructField("batch_id", T.StringType())])
@@ -204,5 +205,6 @@ def compact_lake(spark: SparkSession, src: str, dst: str,
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage by writing ``df`` to the shared checkpoint folder (survives the
     loss of executors, unlike a local checkpoint)."""
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
