@@ -140,3 +140,38 @@ def test_typed_tables_enforce_widths(spark, tmp_path):
     too_long = C.loaded(_clean(spark, [raw_row("B" * 25, "2024-01-02")])).drop("year", "month")
     with pytest.raises(Exception):
         W.load_table(too_long, "staging.sales_raw")
+
+
+def _stamps(root):
+    out = {}
+    for dirpath, _, names in os.walk(root):
+        for n in names:
+            if n.endswith(".parquet"):
+                p = os.path.join(dirpath, n)
+                out[p] = os.stat(p).st_mtime_ns
+    return out
+
+
+def test_replace_dates_leaves_other_months_untouched(spark, tmp_path):
+    target = str(tmp_path / "lake")
+    W.replace_dates(spark, _clean(spark, [raw_row("J", "2024-01-02"), raw_row("F", "2024-02-03")]), target)
+    before = _stamps(os.path.join(target, "year=2024", "month=2"))
+    W.replace_dates(spark, _clean(spark, [raw_row("J2", "2024-01-02")]), target)
+    assert _stamps(os.path.join(target, "year=2024", "month=2")) == before
+    assert _ids(files.read_lake(spark, target)) == ["F", "J2"]
+
+
+def test_incremental_mart_rewrites_from_first_touched_month(spark, tmp_path):
+    from sparkmart.plans import jobs
+    lake, mart = str(tmp_path / "lake"), str(tmp_path / "mart")
+    rows = [raw_row(f"O{i}", f"2024-0{m}-1{i}", region=r, price=10.0 + i)
+            for i, (m, r) in enumerate([(1, "A"), (2, "A"), (3, "B"), (3, "A"), (4, "B")])]
+    W.replace_dates(spark, _clean(spark, rows), lake)
+    jobs.build_region_mart(C.stg_sales(files.read_lake(spark, lake)), mart)
+    january = _stamps(os.path.join(mart, "month=2024-01-01"))
+    loaded = W.replace_dates(spark, _clean(spark, [raw_row("N", "2024-03-20", region="A", price=99.0)]), lake)
+    refreshed = jobs.refresh_region_mart(spark, lake, mart, loaded["months"])
+    assert _stamps(os.path.join(mart, "month=2024-01-01")) == january
+    from sparkmart.operators import marts as M
+    full = M.mart_sales_by_region(C.stg_sales(files.read_lake(spark, lake)))
+    assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, full.select(*refreshed.columns).collect()))
