@@ -221,6 +221,50 @@ def late_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return L.late_revenue_by_month(tables.sale_rows(spark, folder))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "A", "B", "C", "K", "L", "M", "Q", "X", "DataFrame", "SparkSession",
-    "accepted_sales", "cleaned_sales", "staged_sales", "keys", "tables", "annotations"}]
+__all__ = [
+    "approx_distinct_customers",
+    "approx_heavy_customers",
+    "approx_revenue_percentiles",
+    "audit_clean",
+    "audit_raw",
+    "basket_pairs",
+    "category_consistency",
+    "check_not_null",
+    "check_primary_key",
+    "cohort_retention",
+    "customer_summary",
+    "daily_sales_summary",
+    "duplicate_order_ids",
+    "exact_duplicate_rows",
+    "fact_sales",
+    "feed_freshness",
+    "file_inventory",
+    "file_quality_scorecard",
+    "frequent_product_sets",
+    "generate_sales",
+    "inject_defects",
+    "lake_dedupe",
+    "late_revenue_by_month",
+    "late_rows",
+    "latest_file_versions",
+    "mart_reconciliation",
+    "monthly_growth",
+    "not_null_tests",
+    "order_totals",
+    "payment_mode_mix",
+    "preview",
+    "price_band_outliers",
+    "profile",
+    "quarantine_recovered",
+    "quarantine_summary",
+    "region_category_rollup",
+    "region_counts",
+    "region_month_yoy",
+    "region_spelling_variants",
+    "reupload_diffs",
+    "revenue_mismatch_summary",
+    "top_customers_by_region",
+    "top_products_by_month",
+    "varchar_width_violations",
+    "weekday_revenue",
+]
