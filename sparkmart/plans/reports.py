@@ -249,7 +249,6 @@ __all__ = [
     "latest_file_versions",
     "mart_reconciliation",
     "monthly_growth",
-    "not_null_tests",
     "order_totals",
     "payment_mode_mix",
     "preview",
