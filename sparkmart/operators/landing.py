@@ -212,3 +212,37 @@ def late_revenue_by_month(sale_rows: DataFrame) -> DataFrame:
                                F.coalesce("_on", F.lit(0).cast("decimal(30,2)"))
                                + F.coalesce("_late", F.lit(0).cast("decimal(30,2)")), places=4)
                     .alias("late_share")))
+
+
+def feed_stall_alerts(objects: DataFrame, factor: int = 3) -> DataFrame:
+    """Feeds that have gone quiet: per feed, files, the first landing of its newest
+    file, the mean gap between new files, the silence since then (to the latest
+    landing of any feed), and ``stalled`` when the silence exceeds ``factor`` mean
+    gaps. Times are exact (whole microseconds); hours are rounded half-up to 2 places.
+
+    Only aggregations: the mean gap is the span of a feed's first landings over the
+    number of gaps, so no feed's files are ever gathered in one task."""
+    from pyspark.sql import Window
+    from sparkmart.functions import ratio_half_up
+
+    per_file = (objects.select(F.regexp_extract("object_key", FILE_NAME_PATTERN, 2).alias("feed"),
+                               "object_key", "landed_at")
+                .groupBy("feed", "object_key").agg(F.min("landed_at").alias("_first"),
+                                                   F.max("landed_at").alias("_last")))
+    per_feed = (per_file.groupBy("feed")
+                .agg(F.count(F.lit(1)).alias("files"),
+                     F.unix_micros(F.min("_first")).alias("_start"),
+                     F.max("_first").alias("last_new_file_at"),
+                     F.max("_last").alias("_feed_last")))
+    # One row per feed, so the latest landing over all feeds is a window over few rows.
+    as_of = F.unix_micros(F.max("_feed_last").over(Window.partitionBy()))
+    last = F.unix_micros(F.col("last_new_file_at"))
+    span = last - F.col("_start")
+    gaps = F.col("files") - 1
+    silence = as_of - last
+    hour = F.lit(3_600_000_000)
+    return per_feed.select(
+        "feed", "files", "last_new_file_at",
+        F.when(gaps > 0, ratio_half_up(span, gaps * hour, 2)).cast("double").alias("mean_gap_hours"),
+        ratio_half_up(silence, hour, 2).cast("double").alias("silence_hours"),
+        ((gaps > 0) & (silence * gaps > F.lit(factor) * span)).alias("stalled"))

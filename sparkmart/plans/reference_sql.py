@@ -718,3 +718,17 @@ SELECT order_month, rows_on_time, rows_late, {cents("on_c")} AS revenue_on_time,
        CASE WHEN on_c + late_c <> 0 THEN CAST(CAST(CAST({_round_div("late_c * 10000", "on_c + late_c")} AS HUGEINT) * 0.0001 AS VARCHAR) AS DOUBLE) END AS late_share
 FROM g
 """
+
+FEED_STALL_ALERTS_SQL = f"""
+WITH f AS (SELECT regexp_extract(object_key, 'sales_([0-9]{{8}})_([^/]+)\\.csv$', 2) AS feed, object_key,
+                  min(landed_at) AS first_at, max(landed_at) AS last_at
+           FROM landed_objects GROUP BY ALL),
+g AS (SELECT feed, count(*) AS files, epoch_us(min(first_at)) AS s, max(first_at) AS last_new_file_at,
+             epoch_us(max(first_at)) AS l, max(last_at) AS feed_last FROM f GROUP BY feed),
+h AS (SELECT *, epoch_us(max(feed_last) OVER ()) - l AS silence, l - s AS span, files - 1 AS gaps FROM g)
+SELECT feed, files, last_new_file_at,
+       CASE WHEN gaps > 0 THEN {_cents_to_double(_round_div("CAST(span AS HUGEINT) * 100", "CAST(gaps AS HUGEINT) * 3600000000"))} END AS mean_gap_hours,
+       {_cents_to_double(_round_div("CAST(silence AS HUGEINT) * 100", "3600000000"))} AS silence_hours,
+       gaps > 0 AND CAST(silence AS HUGEINT) * gaps > 3 * CAST(span AS HUGEINT) AS stalled
+FROM h
+"""

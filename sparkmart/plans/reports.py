@@ -238,6 +238,7 @@ __all__ = [
     "exact_duplicate_rows",
     "fact_sales",
     "feed_freshness",
+    "feed_stall_alerts",
     "file_inventory",
     "file_quality_scorecard",
     "frequent_product_sets",
@@ -267,3 +268,7 @@ __all__ = [
     "varchar_width_violations",
     "weekday_revenue",
 ]
+
+
+def feed_stall_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return L.feed_stall_alerts(tables.landed_objects(spark, folder))
