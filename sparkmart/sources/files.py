@@ -202,6 +202,12 @@ def compact_lake(spark: SparkSession, src: str, dst: str,
     return read_lake(spark, dst)
 
 
+def partition_dir(cols: list[str], values: tuple) -> str:
+    """The directory of one partition, as Spark names it (nulls go to the default
+    partition)."""
+    return "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(cols, values))
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage by writing ``df`` to the shared checkpoint folder (survives the
     loss of executors, unlike a local checkpoint)."""

@@ -175,3 +175,13 @@ def test_incremental_mart_rewrites_from_first_touched_month(spark, tmp_path):
     from sparkmart.operators import marts as M
     full = M.mart_sales_by_region(C.stg_sales(files.read_lake(spark, lake)))
     assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, full.select(*refreshed.columns).collect()))
+
+
+def test_replace_dates_reaches_dated_rows_in_the_default_partition(spark, tmp_path):
+    target = str(tmp_path / "lake")
+    # Made-up lake rows: one carries a date but was stored without year and month.
+    stray = (_clean(spark, [raw_row("S", "2024-01-02")])
+             .withColumn("year", F.lit(None).cast("int")).withColumn("month", F.lit(None).cast("int")))
+    stray.write.partitionBy("year", "month").parquet(target)
+    W.replace_dates(spark, _clean(spark, [raw_row("N", "2024-01-02")]), target)
+    assert _ids(files.read_lake(spark, target)) == ["N"]
