@@ -732,3 +732,15 @@ SELECT feed, files, last_new_file_at,
        gaps > 0 AND CAST(silence AS HUGEINT) * gaps > 3 * CAST(span AS HUGEINT) AS stalled
 FROM h
 """
+
+# The lake after a date-replacing load of the current landing (run stamp aside).
+_NO_STAMP = ("order_id, order_date, customer_id, product_name, category, region, quantity, unit_price, "
+             "discount_pct, payment_mode, year, month, day, day_of_week, is_weekend, revenue_clean, "
+             "revenue_mismatch, pipeline_version")
+
+REPLACE_DATES_SQL = f"""
+WITH bd AS (SELECT * FROM ({clean_lake_sql(latest=True)}) b WHERE order_date IS NOT NULL)
+SELECT {_NO_STAMP} FROM lake_rows
+WHERE order_date IS NULL OR order_date NOT IN (SELECT order_date FROM bd)
+UNION ALL SELECT {_NO_STAMP} FROM bd
+"""
