@@ -6,9 +6,12 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from sparkmart.session import ensure_checkpoint_dir
 
+ROWS = 500
+
 
 def stored(frame: DataFrame) -> DataFrame:
     """The rows, written once to the shared checkpoint folder, so that lost executors recompute nothing before it."""
@@ -16,10 +19,12 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def by_batch(frame: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Applies ``work`` to each Arrow batch of the rows."""
+def by_batch(frame: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
+    """Applies ``work`` to the rows, a bounded number at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(work, batches)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                yield work(batch.slice(at, ROWS))
 
     return frame.mapInArrow(run, schema)
 

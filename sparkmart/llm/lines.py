@@ -15,8 +15,8 @@ from sparkmart.llm.frames import by_batch, join_by_key, stored
 from sparkmart.llm.simhash import BITS, majority
 
 LEAST_WORDS = 5
-BLOCKS, WHOLE = 6, 3  # fingerprints that differ in up to 3 bits share 3 of 6 blocks
-NEIGHBOURS = 4
+BLOCKS, WHOLE = 4, 2  # fingerprints that differ in up to 2 bits share 2 of 4 blocks, and many others do too
+NEIGHBOURS = 2
 _MARKS = bytes(set(range(33, 127)) - set(b"abcdefghijklmnopqrstuvwxyz0123456789"))
 
 
@@ -74,7 +74,7 @@ def _near_lines(distinct: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of lines that share blocks of their fingerprints, not yet compared.
 
     In each bucket a line meets the first one and its nearest predecessors by fingerprint,
-    which is every pair of a bucket of up to six lines and joins up a large family of
+    which is every pair of a bucket of up to four lines and joins up a large family of
     variants without all of its pairs.
     """
     width = BITS // BLOCKS

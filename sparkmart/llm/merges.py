@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 _NONE = np.iinfo(np.int64).max
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 CACHED_LENGTH = 64
 CHUNK = 8_000  # words merged at once, so that the arrays stay in the processor's cache
 

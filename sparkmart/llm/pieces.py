@@ -7,13 +7,12 @@ spaces before it) is encoded once per worker and remembered.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.llm.frames import by_batch
 from sparkmart.llm.merges import MergeTable, WordEncoder, cut_bytes
 
 SPACE = "▁"
@@ -148,27 +147,23 @@ def encode_pieces(texts: DataFrame, model: str, key: str = "doc_id", text: str =
     ``model`` is the path of a SentencePiece BPE model that every executor can open. Repeated
     rows and keys stay; other columns are ignored.
     """
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = load_model(model)
-        for batch in batches:
-            ids = pieces.encode(batch.column(1).to_pylist())
-            ends = np.r_[0, np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)].astype(np.int32)
-            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), values)], names=[key, "ids"])
+    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids = load_model(model).encode(batch.column(1).to_pylist())
+        ends = np.r_[0, np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)].astype(np.int32)
+        values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), values)], names=[key, "ids"])
 
     schema = texts.select(F.col(key), F.array(F.lit(0)).alias("ids")).schema
-    return texts.select(key, text).mapInArrow(encode, schema)
+    return by_batch(texts.select(key, text), encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model: str, key: str = "doc_id") -> DataFrame:
     """Adds ``text`` to rows of ``key`` and ``ids``: what the ids spell; empty for null or no ids."""
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = load_model(model)
-        for batch in batches:
-            ids = batch.column(1)
-            lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            texts = pieces.decode(ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64), lengths)
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(texts, pa.string())], names=[key, "ids", "text"])
+    def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids = batch.column(1)
+        lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        texts = load_model(model).decode(ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64), lengths)
+        return pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(texts, pa.string())], names=[key, "ids", "text"])
 
     schema = encoded.select(F.col(key), F.col("ids"), F.lit("").alias("text")).schema
-    return encoded.select(key, "ids").mapInArrow(decode, schema)
+    return by_batch(encoded.select(key, "ids"), decode, schema)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.llm import lines, packing, personal, pieces, quality, simhash, token_counts
+from sparkmart.llm import lines, packing, passages, personal, pieces, quality, simhash, token_counts, vectors
 from sparkmart.sources.tables import read_table
 
 
@@ -72,3 +72,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without lines that other documents, or earlier lines, already have."""
     return lines.drop_repeated_lines(read_table(spark, folder, "documents")).select("doc_id", "text", "lines_removed")
+
+
+def documents_without_known_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that earlier documents have."""
+    left = passages.drop_passages(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many other vectors each embedding is linked with, and the group it belongs to."""
+    return vectors.near_vectors(read_table(spark, folder, "embeddings"))

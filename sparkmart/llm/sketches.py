@@ -16,7 +16,7 @@ FRACTION = 0.25
 WORDS = 5
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
+def mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
     return values ^ values >> np.uint64(31)
@@ -37,7 +37,7 @@ def sketches(texts: list[str | None], words: int = WORDS, fraction: float = FRAC
     flat = np.array([*hashes, *[0] * words], np.uint64)
     shingles = np.zeros(len(hashes), np.uint64)
     for i in range(words):
-        shingles = _mix(shingles + flat[i : i + len(hashes)])
+        shingles = mix(shingles + flat[i : i + len(hashes)])
     limit = np.uint64(int(fraction * 2**64) - 1)
     out, at = [], 0
     for count in counts:
