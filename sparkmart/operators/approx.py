@@ -5,9 +5,6 @@ Only the measured values are approximate; groups and keys are exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,43 +26,13 @@ def approx_revenue_percentiles(stg: DataFrame, accuracy: int = 10_000) -> DataFr
                     F.col("_q")[2].alias("p99")))
 
 
-def _misra_gries(col: str, counters: int):
-    """Per-partition Misra-Gries summary: at most ``counters`` (key, count) pairs whose
-    counts undercount by at most rows/(counters + 1), plus the partition's row count."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            summary = summary.add(pdf[col].value_counts(dropna=False), fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        out = pd.DataFrame({col: summary.index.astype(object), "est": summary.values.astype("int64"),
-                            "rows": 0})
-        yield pd.concat([out, pd.DataFrame({col: [None], "est": [0], "rows": [rows]})],
-                        ignore_index=True)
-
-    return summarize
-
-
-def approx_heavy_customers(stg: DataFrame, min_share: float = 0.01, counters: int = 2000) -> DataFrame:
-    """Customers holding at least ``min_share`` of the rows, found in one pass.
+def approx_heavy_customers(stg: DataFrame, min_share: float = 0.01, counters: int = 8192) -> DataFrame:
+    """Customers holding at least ``min_share`` of the rows, from one aggregation.
 
-    Each partition keeps a bounded Misra-Gries summary; summaries are merged by
-    summing. A merged count undercounts by at most N/(counters + 1), so every customer
-    at or above the share is reported, and the share is estimated from the middle of
-    that bound."""
-    eps = 1.0 / (counters + 1)
-    summaries = stg.select("customer_id").mapInPandas(
-        _misra_gries("customer_id", counters), "customer_id string, est long, rows long")
-    merged = (summaries.groupBy("customer_id")
-              .agg(F.sum("est").alias("est"), F.sum("rows").alias("rows")))
-    # The merged summaries hold at most (partitions x counters) rows, so the grand
-    # total can be a window over all of them.
-    with_total = merged.withColumn("_n", F.sum("rows").over(Window.partitionBy()))
-    share = (F.col("est") / F.col("_n")) + F.lit(eps / 2)
-    return (with_total.filter((F.col("rows") == 0) & (F.col("est") >= F.lit(min_share - eps) * F.col("_n")))
-            .select("customer_id", share.alias("share")))
+    A sketch of at most ``counters`` items follows the most frequent customers; its counts
+    are off by a few rows in ``counters`` at most, so no customer well above the share is missed."""
+    most = int(1 / min_share) + 1
+    top = F.expr(f"approx_top_k(customer_id, {most}, {counters})")
+    found = stg.agg(top.alias("_top"), F.count("*").alias("_n")).select(F.explode("_top").alias("_c"), "_n")
+    return (found.select(F.col("_c.item").alias("customer_id"), (F.col("_c.count") / F.col("_n")).alias("share"))
+            .where(F.col("share") >= min_share))

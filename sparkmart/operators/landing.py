@@ -4,7 +4,7 @@ A landed file may arrive more than once: an upload announced twice gives identic
 rows, and a re-upload of the same key lands later with corrected content. These
 operators pick the current copy of each file and describe what arrived. Per-file
 facts are aggregated first (one small row per file) and joined back, rather than
-windowed over raw rows, so a very large file never lands in a single task.
+windowed over raw rows.
 """
 
 from __future__ import annotations
@@ -27,9 +27,12 @@ def latest_copies(sale_rows: DataFrame) -> DataFrame:
 
 def latest_file_versions(sale_rows: DataFrame) -> DataFrame:
     """The current landing: each file's latest copy only, a repeated delivery of a
-    line counted once. One row per (source_file, line_no) of the latest copy."""
-    current = sale_rows.join(latest_copies(sale_rows), ["source_file", "landed_at"], "left_semi")
-    return current.dropDuplicates(["source_file", "landed_at", "line_no"]).select(*SALE_ROW_COLUMNS)
+    line counted once. One row per (source_file, line_no) of the latest copy.
+
+    Repeats go before the join, so that a very large file's rows can be split over tasks."""
+    once = sale_rows.dropDuplicates(["source_file", "landed_at", "line_no"])
+    return (once.join(latest_copies(sale_rows), ["source_file", "landed_at"], "left_semi")
+            .select(*SALE_ROW_COLUMNS))
 
 
 def exact_duplicate_rows(sale_rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmart.sources.files import checkpointed
 from sparkmart.functions import exact_mean, money, money_double, month_diff, month_start
 from sparkmart.schemas import ANONYMOUS
 
@@ -89,10 +90,10 @@ def cohort_activity(stg: DataFrame) -> DataFrame:
     """Staged rows of known customers tagged with cohort month, activity month and
     whole months since the first purchase.
 
-    An equi-join on customer (no broadcast forced: customers grow with the data;
-    adaptive execution splits a hot customer's partition)."""
+    First purchases are stored before the join, so that adaptive execution can split
+    a hot customer's rows over tasks."""
     known = known_customers(stg)
-    return (known.join(first_purchase(stg), "customer_id", "inner")
+    return (known.join(checkpointed(first_purchase(stg)), "customer_id", "inner")
             .select("cohort_month",
                     month_start("order_date").alias("activity_month"),
                     month_diff("cohort_month", month_start("order_date")).alias("months_since_first"),

@@ -29,8 +29,6 @@ DEFECT_RATES = {
     "lower_region": 0.05,
     "padded_product": 0.03,
 }
-# The catalog is broadcast to the generator; it must stay a price list.
-MAX_CATALOG_ROWS = 100_000
 
 
 def draw(seed: int, key: Column, field: str, modulus: Column | int) -> Column:
@@ -58,8 +56,8 @@ def generate_sales(spark: SparkSession, bands: DataFrame, n: int = 1500, seed: i
     payment_modes = payment_modes or PAYMENT_MODES
     catalog = bands.select("product_name", "category", "min_price", "max_price")
     size = catalog.count()
-    if size == 0 or size > MAX_CATALOG_ROWS:
-        raise ValueError(f"price list must have 1..{MAX_CATALOG_ROWS} rows, has {size}")
+    if size == 0:
+        raise ValueError("the price list is empty")
     indexed = catalog.select(
         (F.row_number().over(Window.orderBy("product_name")) - 1).alias("_p"), "product_name", "category",
         F.round(F.col("min_price") * 100).cast("long").alias("_lo"),
@@ -80,7 +78,7 @@ def generate_sales(spark: SparkSession, bands: DataFrame, n: int = 1500, seed: i
         (draw(seed, i, "quantity", 5) + 1).cast("int").alias("quantity"),
         _pick(DISCOUNTS, draw(seed, i, "discount", len(DISCOUNTS))).cast("int").alias("discount_pct"),
         _pick(payment_modes, draw(seed, i, "payment", len(payment_modes))).alias("payment_mode"))
-    priced = (rows.join(F.broadcast(indexed), "_p")
+    priced = (rows.join(indexed, "_p")
               .withColumn("unit_price", ((F.col("_lo") + draw(seed, i, "price", F.col("_hi") - F.col("_lo") + 1))
                                          / F.lit(100)).cast("double")))
     return (priced.withColumn("revenue", net_revenue("quantity", "unit_price", "discount_pct").cast("double"))
@@ -137,18 +135,3 @@ def inject_defects(df: DataFrame, seed: int = 42, rates: dict[str, float] | None
         .otherwise(F.col("product_name")),
     }
     return out.select(*[fixes.get(c, F.col(c)).alias(c) for c in RAW_COLUMNS])
-
-
-def preset(name: str, run_date: dt.date | None = None) -> dict:
-    """Generator settings for the three standard batches: a dirty-ready year, a clean
-    month spanning two partitions, and a clean day."""
-    if name == "year":
-        return {"n": 1500, "seed": 42, "start": dt.date(2024, 1, 1), "days": 365}
-    if name == "month":
-        return {"n": 200, "seed": 99, "start": dt.date(2024, 6, 1), "days": 31, "id_prefix": "ORD-JUNE-",
-                "id_width": 4, "price_band": (300.0, 120000.0), "payment_modes": ["UPI", "Credit Card", "COD"]}
-    if name == "day":
-        day = run_date or dt.date.today()
-        return {"n": 100, "seed": int(day.strftime("%Y%m%d")), "start": day, "days": 1,
-                "id_prefix": f"ORD-{day:%Y%m%d}-", "id_width": 3, "payment_modes": ["UPI", "Credit Card", "COD"]}
-    raise ValueError(f"unknown preset {name!r}")

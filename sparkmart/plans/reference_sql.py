@@ -503,7 +503,7 @@ FROM lake_rows GROUP BY ALL
 
 # ---------------------------------------------------------------- landed CSV text
 
-_SPLIT = """list_transform(regexp_extract_all(txt, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+_SPLIT = """list_transform(regexp_extract_all(',' || txt, ',("(?:[^"]|"")*"|[^,]*)', 1),
              lambda f: nullif(CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                                    THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END, ''))"""
 

@@ -35,7 +35,7 @@ def read_sales_csv(spark: SparkSession, path: str, strict: bool = False) -> Data
     order. Files are found recursively, so landing-date directories do not turn
     into columns; padding spaces in values are kept."""
     reader = (spark.read.schema(RAW_SCHEMA)
-              .option("header", True)
+              .option("header", True).option("escape", '"')
               .option("recursiveFileLookup", True)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
@@ -63,7 +63,7 @@ def land_raw(df: DataFrame, root: str) -> DataFrame:
            .select(*RAW_COLUMNS, "year", "month"))
     target = f"{root.rstrip('/')}/sales"
     (out.write.mode("append").partitionBy("year", "month")
-     .option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(target))
     return landed_files(df.sparkSession, root)
 

@@ -1,6 +1,5 @@
 """Generated sales and injected defects: exact shares, same rows at any partitioning."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 
@@ -49,15 +48,3 @@ def test_mark_smallest_is_exact_when_buckets_collide(spark):
     marked = synth.mark_smallest(df, "d", "k", 37, "hit", bucket_bits=2)
     want = {r["k"] for r in df.orderBy("d", "k").limit(37).collect()}
     assert {r["k"] for r in marked.filter("hit").collect()} == want
-
-
-def test_presets(spark, sf001):
-    bands = tables.product_bands(spark, sf001)
-    month = synth.generate_sales(spark, bands, **synth.preset("month"))
-    got = month.agg(F.min("order_date"), F.max("order_date"), F.min("unit_price"), F.max("unit_price"),
-                    F.min("order_id")).first()
-    assert got[0] >= "2024-06-01" and got[1] <= "2024-07-01" and got[2] >= 300 and got[3] <= 120000
-    assert got[4] == "ORD-JUNE-0001" and month.count() == 200
-    day = synth.generate_sales(spark, bands, **synth.preset("day", dt.date(2024, 5, 6)))
-    assert {r["order_date"] for r in day.collect()} == {"2024-05-06"}
-    assert day.filter(F.col("order_id") == "ORD-20240506-001").count() == 1
