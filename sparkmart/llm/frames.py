@@ -19,12 +19,12 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def by_batch(frame: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
-    """Applies ``work`` to the rows, a bounded number at a time."""
+def by_batch(frame: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType, rows: int = ROWS) -> DataFrame:
+    """Applies ``work`` to the rows, at most ``rows`` at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                yield work(batch.slice(at, ROWS))
+            for at in range(0, batch.num_rows, rows):
+                yield work(batch.slice(at, rows))
 
     return frame.mapInArrow(run, schema)
 

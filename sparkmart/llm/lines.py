@@ -27,8 +27,17 @@ def normal_lines(text: str | None) -> list[list[bytes]]:
 
 def edit_similarity(a: list[bytes], b: list[bytes]) -> float:
     """1 minus the word edits that turn ``a`` into ``b`` over the longer's words (bit-parallel)."""
-    if not a or not b:
+    if a == b or not a or not b:
         return float(a == b)
+    longer, same, tail = max(len(a), len(b)), 0, 0
+    shorter = min(len(a), len(b))
+    while same < shorter and a[same] == b[same]:
+        same += 1
+    while tail < shorter - same and a[-1 - tail] == b[-1 - tail]:
+        tail += 1
+    a, b = a[same : len(a) - tail], b[same : len(b) - tail]  # equal ends need no edits
+    if not a or not b:
+        return 1 - max(len(a), len(b)) / longer
     places: dict[bytes, int] = {}
     for i, word in enumerate(a):
         places[word] = places.get(word, 0) | 1 << i
@@ -42,7 +51,15 @@ def edit_similarity(a: list[bytes], b: list[bytes]) -> float:
         more, less = more << 1 | 1, less << 1
         same |= down
         up, down = (less | ~(same | more)) & full, more & same & full
-    return 1 - edits / max(len(a), len(b))
+    return 1 - edits / longer
+
+
+def are_alike(a: list[bytes], b: list[bytes], similarity: float) -> bool:
+    """Whether the edit similarity is at least ``similarity``; too few words in common settle it early."""
+    least = similarity * max(len(a), len(b)) - 1e-9
+    if min(len(a), len(b)) < least or sum(map(set(a).__contains__, b)) < least:
+        return False
+    return edit_similarity(a, b) >= similarity
 
 
 def line_marks(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -110,13 +127,13 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     words = stored(join_by_key(documents.select(key, text), wanted, key, "owner").select(F.explode(pick(text, "lines")).alias("x")).select("x.*").dropDuplicates(["same"]))
 
-    @F.pandas_udf("double")
+    @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([edit_similarity(a.split(), b.split()) for a, b in zip(left, right)], dtype="float64")
+        return pd.Series([are_alike(a.split(), b.split(), similarity) for a, b in zip(left, right)], dtype=bool)
 
     links = (near.join(words.select(F.col("same").alias("a"), F.col("words").alias("left")), "a")
              .join(words.select(F.col("same").alias("b"), F.col("words").alias("right")), "b")
-             .where(alike("left", "right") >= similarity).select("a", "b"))
+             .where(alike("left", "right")).select("a", "b"))
     groups = connected(links)
     kept = stored(distinct.join(groups, F.col("same") == F.col("node"), "left")
                   .select("same", "first", F.coalesce("component", "same").alias("family")))

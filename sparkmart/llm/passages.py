@@ -18,6 +18,7 @@ from sparkmart.llm.sketches import mix
 
 LENGTH = 50
 SHORT = 24
+TEXTS = 50  # read at once, so that their arrays stay in the processor's cache
 
 
 def _names(data: bytes, length: int, some: np.ndarray | slice = slice(None)) -> np.ndarray:
@@ -29,28 +30,33 @@ def _names(data: bytes, length: int, some: np.ndarray | slice = slice(None)) ->
     return names
 
 
-def _windows(texts: list[str | None], wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """For each position with 50 bytes ahead: text number, place in the text and lowest short name in the window.
+def _windows(texts: list[str | None]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes one after another, where each begins, and runs of positions with 50 bytes ahead.
 
-    With ``wanted``, only the positions whose lowest name is one of these, and their 50 bytes' names.
+    The windows that start in a run share their lowest short name. Runs have a text number,
+    a first and an end position (exclusive) in all bytes, and that name.
     """
     coded = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
     sizes = np.array([len(x) for x in coded], np.int64)
+    begins = np.cumsum(sizes) - sizes
     data = b"".join([*coded, bytes(64)])
+    if sizes.max(initial=0) < LENGTH:
+        none = np.zeros(0, np.int64)
+        return data, begins, none, none, none, none.view(np.uint64)
     low = _names(data, SHORT)
     span, width = LENGTH - SHORT + 1, 1
     while width * 2 <= span:
-        low = np.minimum(low, np.r_[low[width:], low[-1:].repeat(min(width, len(low)))][: len(low)])
+        low = np.minimum(low[:-width], low[width:])
         width *= 2
-    rest = span - width
-    low = np.minimum(low, np.r_[low[rest:], low[-1:].repeat(min(rest, len(low)))][: len(low)])
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    at = np.flatnonzero(place + LENGTH <= sizes[owner])
-    if wanted is None:
-        return owner[at], place[at], low[at]
-    at = at[np.isin(low[at], wanted)]
-    return owner[at], place[at], low[at], _names(data, LENGTH, at)
+    if span > width:
+        low = np.minimum(low[: width - span], low[span - width :])
+    new = np.r_[True, low[1:] != low[:-1]]
+    new[begins[sizes >= LENGTH]] = True
+    first = np.flatnonzero(new)
+    owner = np.searchsorted(begins, first, "right") - 1
+    end = np.minimum(np.r_[first[1:], len(low)], (begins + sizes - LENGTH + 1)[owner])
+    some = end > first
+    return data, begins, owner[some], first[some], end[some], low[first[some]]
 
 
 def repeated_windows(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -58,22 +64,25 @@ def repeated_windows(documents: DataFrame, key: str, text: str) -> DataFrame:
     kind = documents.schema[key].dataType.simpleString()
 
     def shorts(batch: pa.RecordBatch) -> pa.RecordBatch:
-        owner, _, low = _windows(batch.column(1).to_pylist())
-        new = np.flatnonzero(np.r_[True, (low[1:] != low[:-1]) | (owner[1:] != owner[:-1])][: len(low)])
-        return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner[new])), pa.array(low[new].view(np.int64))], names=[key, "short"])
+        _, _, owner, _, _, low = _windows(batch.column(1).to_pylist())
+        return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(low.view(np.int64))], names=[key, "short"])
 
     def wholes(batch: pa.RecordBatch) -> pa.RecordBatch:
         wanted = np.unique(batch.column(2).flatten().to_numpy(zero_copy_only=False)).view(np.uint64)
-        owner, place, _, name = _windows(batch.column(1).to_pylist(), wanted)
-        return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(place.astype(np.int32)), pa.array(name.view(np.int64))],
-                                          names=[key, "start", "name"])
-
-    short = by_batch(documents.select(key, text), shorts, f"`{key}` {kind}, short bigint")
+        data, begins, owner, first, end, low = _windows(batch.column(1).to_pylist())
+        some = np.isin(low, wanted)
+        owner, first, size = owner[some], first[some], (end - first)[some]
+        at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        owner = np.repeat(owner, size)
+        return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array((at - begins[owner]).astype(np.int32)),
+                                           pa.array(_names(data, LENGTH, at).view(np.int64))], names=[key, "start", "name"])
+
+    short = by_batch(documents.select(key, text), shorts, f"`{key}` {kind}, short bigint", rows=TEXTS)
     shared = stored(short.groupBy("short").agg(F.min(key).alias("low"), F.max(key).alias("high")).where("low < high").select(F.col("short").alias("known")))
     wanted = stored(join_by_key(short, shared, "short", "known").groupBy(F.col(key).alias("_owner")).agg(F.collect_set("short").alias("_shorts")))
-    whole = by_batch(join_by_key(documents.select(key, text), wanted, key, "_owner").select(key, text, "_shorts"), wholes, f"`{key}` {kind}, start int, name bigint")
+    whole = by_batch(join_by_key(documents.select(key, text), wanted, key, "_owner").select(key, text, "_shorts"), wholes, f"`{key}` {kind}, start int, name bigint", rows=TEXTS)
     first = stored(whole.groupBy("name").agg(F.min(key).alias("low"), F.max(key).alias("high")).where("low < high").select(F.col("name").alias("known"), "low"))
-    return whole.join(first, (F.col("name") == F.col("known")) & (F.col(key) > F.col("low"))).select(key, "start")
+    return join_by_key(whole, first, "name", "known").where(F.col(key) > F.col("low")).select(key, "start")
 
 
 def drop_passages(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
