@@ -2,7 +2,8 @@
 
 Positions get names for the bytes that follow them, first 24 and then all 50, and leave as soon
 as a name is met in one document only: prefix doubling with hashes for ranks. The short
-names are looked at only at the lowest one of each window, which equal windows share.
+names are looked at only at the lowest one of each window, which equal windows share, and
+neighbouring windows with the same one are named together.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from sparkmart.llm.sketches import mix
 
 LENGTH = 50
 SHORT = 24
+KNOWN = 4_000_000  # names that are broadcast at most, 8 bytes each
 TEXTS = 50  # read at once, so that their arrays stay in the processor's cache
 
 
@@ -60,29 +62,51 @@ def _windows(texts: list[str | None]) -> tuple[bytes, np.ndarray, np.ndarray, np
 
 
 def repeated_windows(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """``key`` and ``start`` of every 50-byte string that also starts in a document with a smaller key."""
+    """``key``, ``start`` and ``end`` of ranges of positions whose 50-byte strings also start in a document with a smaller key.
+
+    Equal passages have equal runs inside, so whole runs are compared first. Only where runs
+    differ, at the edges of passages, are single positions compared, in the first document of each run.
+    """
     kind = documents.schema[key].dataType.simpleString()
+    texts = documents.select(key, text)
 
     def shorts(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, _, owner, _, _, low = _windows(batch.column(1).to_pylist())
         return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(low.view(np.int64))], names=[key, "short"])
 
-    def wholes(batch: pa.RecordBatch) -> pa.RecordBatch:
-        wanted = np.unique(batch.column(2).flatten().to_numpy(zero_copy_only=False)).view(np.uint64)
+    def named_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, begins, owner, first, end, low = _windows(batch.column(1).to_pylist())
-        some = np.isin(low, wanted)
-        owner, first, size = owner[some], first[some], (end - first)[some]
-        at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-        owner = np.repeat(owner, size)
-        return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array((at - begins[owner]).astype(np.int32)),
-                                           pa.array(_names(data, LENGTH, at).view(np.int64))], names=[key, "start", "name"])
-
-    short = by_batch(documents.select(key, text), shorts, f"`{key}` {kind}, short bigint", rows=TEXTS)
+        run = mix(_names(data, LENGTH, first) + mix(_names(data, LENGTH, end - 1) + (end - first).view(np.uint64))) if len(first) else low
+        place = first - begins[owner]
+        return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(low.view(np.int64)), pa.array(run.view(np.int64)),
+                                           pa.array(place.astype(np.int32)), pa.array((place + end - first).astype(np.int32))],
+                                          names=[key, "short", "run", "start", "end"])
+
+    def positions(batch: pa.RecordBatch) -> pa.RecordBatch:
+        coded = [text.encode("utf-8", "surrogatepass") for text in batch.column(1).to_pylist()]
+        sizes = np.array([len(x) for x in coded], np.int64)
+        found = batch.column(2).flatten()
+        run, start, end = (found.field(i).to_numpy() for i in range(3))
+        owner = np.repeat(np.arange(len(coded)), batch.column(2).value_lengths().to_numpy())
+        size = (end - start).astype(np.int64)
+        step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        at = np.repeat((np.cumsum(sizes) - sizes)[owner] + start, size) + step
+        return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.repeat(owner, size))), pa.array(np.repeat(run, size)), pa.array(step.astype(np.int32)),
+                                           pa.array(_names(b"".join([*coded, bytes(64)]), LENGTH, at).view(np.int64))], names=["owner", "of", "step", "name"])
+
+    short = by_batch(texts, shorts, f"`{key}` {kind}, short bigint", rows=TEXTS)
     shared = stored(short.groupBy("short").agg(F.min(key).alias("low"), F.max(key).alias("high")).where("low < high").select(F.col("short").alias("known")))
-    wanted = stored(join_by_key(short, shared, "short", "known").groupBy(F.col(key).alias("_owner")).agg(F.collect_set("short").alias("_shorts")))
-    whole = by_batch(join_by_key(documents.select(key, text), wanted, key, "_owner").select(key, text, "_shorts"), wholes, f"`{key}` {kind}, start int, name bigint", rows=TEXTS)
-    first = stored(whole.groupBy("name").agg(F.min(key).alias("low"), F.max(key).alias("high")).where("low < high").select(F.col("name").alias("known"), "low"))
-    return join_by_key(whole, first, "name", "known").where(F.col(key) > F.col("low")).select(key, "start")
+    runs = stored(join_by_key(by_batch(texts, named_runs, f"`{key}` {kind}, short bigint, run bigint, start int, end int", rows=TEXTS), shared, "short", "known", most=KNOWN)
+                  .select(key, "short", "run", "start", "end"))
+    firsts = stored(runs.groupBy("run").agg(F.min(F.struct(key, "start", "end", "short")).alias("x")).select(F.col("run").alias("same"), F.col(f"x.{key}").alias("low"), "x.start", "x.end", "x.short"))
+    mixed = stored(firsts.groupBy("short").agg(F.min("low").alias("lowest"), F.max("low").alias("highest")).where("lowest < highest").select(F.col("short").alias("known")))
+    edges = stored(join_by_key(firsts, mixed, "short", "known").groupBy(F.col("low").alias("_owner")).agg(F.collect_list(F.struct("same", "start", "end")).alias("_runs")))
+    single = by_batch(join_by_key(texts, edges, key, "_owner").select(key, text, "_runs"), positions, f"owner {kind}, of bigint, step int, name bigint", rows=TEXTS)
+    known = stored(single.groupBy("name").agg(F.min("owner").alias("before"), F.max("owner").alias("last")).where("before < last").select(F.col("name").alias("known"), "before"))
+    parts = stored(join_by_key(single, known, "name", "known").where("owner > before").select("of", "owner", "step"))
+    whole = runs.join(firsts.select("same", "low"), F.col("run") == F.col("same")).where(F.col(key) > F.col("low")).select(key, "start", "end")
+    return whole.union(runs.join(parts, (F.col("run") == F.col("of")) & (F.col(key) == F.col("owner")))
+                       .select(key, F.col("start") + F.col("step"), F.col("start") + F.col("step") + 1))
 
 
 def drop_passages(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -99,16 +123,18 @@ def drop_passages(documents: DataFrame, key: str = "doc_id", text: str = "text")
     single = join_by_key(marked, copies, key, "_copy", "left_anti")
 
     @F.pandas_udf("array<int>")
-    def runs(starts: pd.Series) -> pd.Series:
+    def runs(ranges: pd.Series) -> pd.Series:
         out = []
-        for found in starts:
-            at = np.sort(found)
-            new = np.flatnonzero(np.r_[True, np.diff(at) > LENGTH])  # strings that touch are one run
-            out.append(np.column_stack([at[new], at[np.r_[new[1:] - 1, len(at) - 1]] + LENGTH]).ravel().astype(np.int32))
+        for found in ranges:
+            found = np.sort(found)
+            start, stop = found >> 32, np.maximum.accumulate((found & 0xFFFFFFFF) + LENGTH - 1)
+            new = np.flatnonzero(np.r_[True, start[1:] > stop[:-1]])  # strings that touch are one run
+            out.append(np.column_stack([start[new], stop[np.r_[new[1:] - 1, len(stop) - 1]]]).ravel().astype(np.int32))
         return pd.Series(out, dtype=object)
 
-    gone = stored(repeated_windows(single, key, text).groupBy(F.col(key).alias("_owner")).agg(F.collect_set("start").alias("starts"))
-                  .select("_owner", runs("starts").alias("_runs"))
+    both = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
+    gone = stored(repeated_windows(single, key, text).groupBy(F.col(key).alias("_owner")).agg(F.collect_list(both).alias("ranges"))
+                  .select("_owner", runs("ranges").alias("_runs"))
                   .union(copies.select("_copy", F.array(F.lit(0), F.lit(2**31 - 1)))))
     kind = documents.schema[key].dataType.simpleString()
 
