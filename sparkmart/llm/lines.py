@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.llm.components import connected
@@ -62,12 +62,31 @@ def are_alike(a: list[bytes], b: list[bytes], similarity: float) -> bool:
     return edit_similarity(a, b) >= similarity
 
 
+def word_bags(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How many words of each line fall in each of 16 classes of their hashes, up to 15, four bits each."""
+    places = np.repeat(np.arange(len(counts)) * 16, counts) + (hashes & np.uint64(15)).astype(np.int64)
+    found = np.minimum(np.bincount(places, minlength=16 * len(counts)), 15).astype(np.uint64).reshape(-1, 16)
+    return (found << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+
+
+def _may_be_alike(similarity: float) -> Column:
+    """False only where the words of ``x`` and ``y`` are too different; an edit changes two classes by one at most."""
+    count = lambda bag, i: F.shiftrightunsigned(bag, 4 * i).bitwiseAND(F.lit(15))
+    apart = sum((F.abs(count("x.bag", i) - count("y.bag", i)) for i in range(1, 16)), F.abs(count("x.bag", 0) - count("y.bag", 0)))
+    return apart <= 2 * (1 - similarity) * F.greatest("x.size", "y.size") + 1e-6
+
+
 def line_marks(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """``key``, ``line`` (its number), ``same`` (hash of its words) and ``mark`` (SimHash of its words) of each line of five words or more."""
+    """A row for each line of five words or more.
+
+    It has ``key``, ``line`` (its number), ``same`` (hash of its words), ``mark`` (SimHash of its
+    words), ``size`` (its number of words) and ``bag`` (see :func:`word_bags`).
+    """
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         from xxhash import xxh64_intdigest
 
-        keys, numbers, same, marks = [], [], [], [np.zeros(0, np.uint64)]
+        keys, numbers, same, sizes = [], [], [], []
+        marks, bags = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
         for at in range(0, batch.num_rows, 200):
             hashes, counts = [], []
             for name, text in zip(*(column.slice(at, 200).to_pylist() for column in batch.columns)):
@@ -79,16 +98,20 @@ def line_marks(documents: DataFrame, key: str, text: str) -> DataFrame:
                         hashes += map(xxh64_intdigest, words)
                         counts.append(len(words))
             if counts:
-                marks.append(majority(np.array(hashes, np.uint64), np.array(counts)))
+                flat, count = np.array(hashes, np.uint64), np.array(counts)
+                marks.append(majority(flat, count))
+                bags.append(word_bags(flat, count))
+                sizes += counts
         return pa.RecordBatch.from_arrays([pa.array(keys, batch.column(0).type), pa.array(numbers, pa.int32()), pa.array(np.array(same, np.uint64).view(np.int64)),
-                                           pa.array(np.concatenate(marks).view(np.int64))], names=[key, "line", "same", "mark"])
+                                           pa.array(np.concatenate(marks).view(np.int64)), pa.array(sizes, pa.int32()), pa.array(np.concatenate(bags).view(np.int64))],
+                                          names=[key, "line", "same", "mark", "size", "bag"])
 
     kind = documents.schema[key].dataType.simpleString()
-    return by_batch(documents.select(key, text), work, f"`{key}` {kind}, line int, same bigint, mark bigint")
+    return by_batch(documents.select(key, text), work, f"`{key}` {kind}, line int, same bigint, mark bigint, size int, bag bigint")
 
 
-def _near_lines(distinct: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of lines that share blocks of their fingerprints, not yet compared.
+def _near_lines(distinct: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of lines that share blocks of their fingerprints and may have most words in common.
 
     In each bucket a line meets the first one and its nearest predecessors by fingerprint,
     which is every pair of a bucket of up to four lines and joins up a large family of
@@ -99,11 +122,12 @@ def _near_lines(distinct: DataFrame) -> DataFrame:
     buckets = [sum((F.shiftleft(block[i], n * width) for n, i in enumerate(chosen)), F.lit(number).cast("bigint") * (1 << WHOLE * width))
                for number, chosen in enumerate(combinations(range(BLOCKS), WHOLE))]
     order = Window.partitionBy("bucket").orderBy("mark", "same")
-    met = [F.lag("same", n).over(order) for n in range(1, NEIGHBOURS + 1)] + [F.first("same").over(order)]
-    return (distinct.select("same", "mark", F.explode(F.array(*buckets)).alias("bucket"))
-            .select("same", F.array(*met).alias("met")).where("met[0] is not null")
-            .select("same", F.explode(F.array_distinct("met")).alias("other")).where("other <> same")
-            .select(F.least("same", "other").alias("a"), F.greatest("same", "other").alias("b")).distinct())
+    line = F.struct("same", "size", "bag")
+    met = [F.lag(line, n).over(order) for n in range(1, NEIGHBOURS + 1)] + [F.first(line).over(order)]
+    return (distinct.select("same", "mark", "size", "bag", F.explode(F.array(*buckets)).alias("bucket"))
+            .select(line.alias("x"), F.array(*met).alias("met")).where("met[0] is not null")
+            .select("x", F.explode("met").alias("y")).where("x.same <> y.same").where(_may_be_alike(similarity))
+            .select(F.least("x.same", "y.same").alias("a"), F.greatest("x.same", "y.same").alias("b")).distinct())
 
 
 def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -114,8 +138,8 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     five words never count as repeats.
     """
     marks = stored(line_marks(documents.where(F.col(key).isNotNull()), key, text))
-    distinct = stored(marks.groupBy("same").agg(F.min("mark").alias("mark"), F.min(F.struct(key, "line")).alias("first")))
-    near = stored(_near_lines(distinct))
+    distinct = stored(marks.groupBy("same").agg(*(F.min(name).alias(name) for name in ("mark", "size", "bag")), F.min(F.struct(key, "line")).alias("first")))
+    near = stored(_near_lines(distinct, similarity))
     wanted = stored(near.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
                     .join(distinct, F.col("wanted") == F.col("same")).groupBy(F.col(f"first.{key}").alias("owner"))
                     .agg(F.collect_list(F.struct("first.line", "same")).alias("lines")))
