@@ -48,6 +48,8 @@ def apply_settings(spark: SparkSession) -> None:
     """Pin the runtime settings the jobs depend on (UTC above all)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    # Rows with long texts travel to Python workers in batches; small ones bound their memory.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
 
 
 def _is_local(spark: SparkSession) -> bool:
