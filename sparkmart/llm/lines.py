@@ -174,13 +174,9 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     left has an empty text. Rows that share a key count as one document.
     """
     gone = stored(repeated_lines(documents, key, text, similarity).select(F.col(key).alias("_owner"), "gone"))
-
-    @F.pandas_udf("string")
-    def keep(texts: pd.Series, gone: pd.Series) -> pd.Series:
-        return pd.Series([whole if out is None else "\n".join(line for i, line in enumerate(whole.split("\n")) if i not in out)
-                          for whole, out in zip(texts, (None if x is None else set(x.tolist()) for x in gone))], dtype=object)
-
     joined = join_by_key(documents, gone.withColumnRenamed("gone", "_gone"), key, "_owner", "left")
+    left = F.array_join(F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains("_gone", i)), "\n")
+    keep = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(left)
     others = [name for name in documents.columns if name != "lines_removed"]
-    return joined.select(*(keep(text, "_gone").alias(text) if name == text else F.col(name) for name in others),
+    return joined.select(*(keep.alias(text) if name == text else F.col(name) for name in others),
                          F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_removed"))
