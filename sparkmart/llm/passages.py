@@ -32,6 +32,20 @@ def _names(data: bytes, length: int, some: np.ndarray | slice = slice(None)) ->
     return names
 
 
+def _run_names(data: bytes, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit name for all bytes of the windows that start in each run.
+
+    Most runs are shorter than a window, so their first and last one cover them. In repetitive
+    text they can be of any length; there, every 50th window counts too.
+    """
+    names = mix(_names(data, LENGTH, first) + mix(_names(data, LENGTH, end - 1) + (end - first).view(np.uint64)))
+    inside = (end - first - 1) // LENGTH
+    run = np.repeat(np.arange(len(first)), inside)
+    step = np.arange(len(run)) - np.repeat(np.cumsum(inside) - inside, inside) + 1
+    np.add.at(names, run, mix(_names(data, LENGTH, first[run] + LENGTH * step) + mix(step.astype(np.uint64))))
+    return names
+
+
 def _windows(texts: list[str | None]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The texts' bytes one after another, where each begins, and runs of positions with 50 bytes ahead.
 
@@ -76,7 +90,7 @@ def repeated_windows(documents: DataFrame, key: str, text: str) -> DataFrame:
 
     def named_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, begins, owner, first, end, low = _windows(batch.column(1).to_pylist())
-        run = mix(_names(data, LENGTH, first) + mix(_names(data, LENGTH, end - 1) + (end - first).view(np.uint64))) if len(first) else low
+        run = _run_names(data, first, end) if len(first) else low
         place = first - begins[owner]
         return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(low.view(np.int64)), pa.array(run.view(np.int64)),
                                            pa.array(place.astype(np.int32)), pa.array((place + end - first).astype(np.int32))],

@@ -116,6 +116,19 @@ def test_passages_go_byte_by_byte(corpus, empty):
     assert passages.drop_passages(empty).count() == 0
 
 
+def test_repetitive_texts_keep_what_differs_in_the_middle(spark):
+    texts = [fill * 70 + middle + fill * 70 for fill in "iE5j}`#" for middle in ("x", "y", "qrs", "tuv")]
+    texts += ["".join(f"row {n:03} of the table is empty; " for n in range(at, at + 40)) for at in (0, 20, 500)]
+    frame = spark.createDataFrame([(i, text, "xx", None) for i, text in enumerate(texts)], SCHEMA)
+    seen = set()
+    for row in passages.drop_passages(frame).orderBy("doc_id").collect():
+        whole = texts[row.doc_id].encode()
+        own = [whole[i : i + 50] for i in range(len(whole) - 49)]
+        gone = {i + n for i, part in enumerate(own) if part in seen for n in range(50)}
+        seen.update(own)
+        assert bytes(row.kept) == bytes(byte for i, byte in enumerate(whole) if i not in gone), row.doc_id
+
+
 def test_repeated_lines_go_but_one(spark):
     line = "the quick brown fox jumps over the lazy dog near the old river bank today"
     texts = [f"{line}\nshort line", f"Only here is this rather plain sentence.\n{line.upper()}!", line, None, "", "short line"]
