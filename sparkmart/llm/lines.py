@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 import numpy as np
@@ -17,6 +18,8 @@ from sparkmart.llm.simhash import BITS, majority
 LEAST_WORDS = 5
 BLOCKS, WHOLE = 4, 2  # fingerprints that differ in up to 2 bits share 2 of 4 blocks, and many others do too
 NEIGHBOURS = 2
+SHARED = 20  # alike lines must share one rare word, and one more for this many words
+SAMPLE = 5_000  # texts in which words are counted, to know the frequent ones
 _MARKS = bytes(set(range(33, 127)) - set(b"abcdefghijklmnopqrstuvwxyz0123456789"))
 
 
@@ -70,23 +73,61 @@ def word_bags(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _may_be_alike(similarity: float) -> Column:
-    """False only where the words of ``x`` and ``y`` are too different; an edit changes two classes by one at most."""
+    """False only where ``x`` and ``y`` have too few words in common, as the classes of their words show."""
     count = lambda bag, i: F.shiftrightunsigned(bag, 4 * i).bitwiseAND(F.lit(15))
     apart = sum((F.abs(count("x.bag", i) - count("y.bag", i)) for i in range(1, 16)), F.abs(count("x.bag", 0) - count("y.bag", 0)))
-    return apart <= 2 * (1 - similarity) * F.greatest("x.size", "y.size") + 1e-6
+    return apart + F.abs(F.col("x.size") - F.col("y.size")) <= 2 * (1 - similarity) * F.greatest("x.size", "y.size") + 1e-6
 
 
-def line_marks(documents: DataFrame, key: str, text: str) -> DataFrame:
+def frequent_words(documents: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, in order, and counts of the most frequent words in a sample of the texts."""
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        from xxhash import xxh64_intdigest
+
+        words = [xxh64_intdigest(word) for text in batch.column(0).to_pylist() for line in normal_lines(text) for word in line]
+        found, times = np.unique(np.array(words, np.uint64), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], names=["word", "times"])
+
+    some = documents.select(text).sample(min(1.0, SAMPLE / max(documents.count(), 1)), seed=3)
+    rows = (by_batch(some, work, "word bigint, times bigint").groupBy("word").agg(F.sum("times").alias("times"))
+            .where("times > 2").orderBy(F.desc("times")).limit(100_000).collect())
+    words = np.array([0, *(row.word for row in rows)], np.int64).view(np.uint64)
+    order = words.argsort()
+    return words[order], np.array([0, *(row.times for row in rows)])[order]
+
+
+def rarest_words(hashes: np.ndarray, counts: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest words of each line, and how many these are: as many as it may lose, one, and one for every 20 words.
+
+    Two alike lines have that many of them in common: with all words in one order, whatever it
+    is, the first that both have come after at most as many others as edits are allowed. A
+    word's second place in a line counts as another word.
+    """
+    known, times = frequent
+    place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    line = np.repeat(np.arange(len(counts)), counts)
+    order = np.lexsort((hashes, np.where(known[place] == hashes, times[place], 0), line))
+    words, at = hashes[order], np.arange(len(hashes))
+    again = at - np.maximum.accumulate(np.where(np.r_[True, (words[1:] != words[:-1]) | (line[1:] != line[:-1])], at, 0))
+    taken = np.minimum(np.floor((1 - similarity) * counts + 1e-6).astype(np.int64) + 1 + counts // SHARED, counts)
+    rank = at - np.repeat(np.cumsum(counts) - counts, counts)
+    return (words + again.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))[rank < np.repeat(taken, counts)], taken
+
+
+def line_marks(documents: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
     """A row for each line of five words or more.
 
     It has ``key``, ``line`` (its number), ``same`` (hash of its words), ``mark`` (SimHash of its
-    words), ``size`` (its number of words) and ``bag`` (see :func:`word_bags`).
+    words), ``size`` (its number of words), ``bag`` (see :func:`word_bags`) and ``rare`` (hashes
+    of its :func:`rarest_words`).
     """
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent_words(documents, text))
+
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         from xxhash import xxh64_intdigest
 
         keys, numbers, same, sizes = [], [], [], []
-        marks, bags = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        marks, bags, rare, rares = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
         for at in range(0, batch.num_rows, 200):
             hashes, counts = [], []
             for name, text in zip(*(column.slice(at, 200).to_pylist() for column in batch.columns)):
@@ -102,20 +143,23 @@ def line_marks(documents: DataFrame, key: str, text: str) -> DataFrame:
                 marks.append(majority(flat, count))
                 bags.append(word_bags(flat, count))
                 sizes += counts
+                for into, found in zip((rare, rares), rarest_words(flat, count, frequent.value, similarity)):
+                    into.append(found)
+        words = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(rares)), pa.int32()), pa.array(np.concatenate(rare).astype(np.uint32).view(np.int32)))
         return pa.RecordBatch.from_arrays([pa.array(keys, batch.column(0).type), pa.array(numbers, pa.int32()), pa.array(np.array(same, np.uint64).view(np.int64)),
-                                           pa.array(np.concatenate(marks).view(np.int64)), pa.array(sizes, pa.int32()), pa.array(np.concatenate(bags).view(np.int64))],
-                                          names=[key, "line", "same", "mark", "size", "bag"])
+                                           pa.array(np.concatenate(marks).view(np.int64)), pa.array(sizes, pa.int32()), pa.array(np.concatenate(bags).view(np.int64)), words],
+                                          names=[key, "line", "same", "mark", "size", "bag", "rare"])
 
     kind = documents.schema[key].dataType.simpleString()
-    return by_batch(documents.select(key, text), work, f"`{key}` {kind}, line int, same bigint, mark bigint, size int, bag bigint")
+    return by_batch(documents.select(key, text), work, f"`{key}` {kind}, line int, same bigint, mark bigint, size int, bag bigint, rare array<int>")
 
 
 def _near_lines(distinct: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a``, ``b`` of lines that share blocks of their fingerprints and may have most words in common.
 
     In each bucket a line meets the first one and its nearest predecessors by fingerprint,
-    which is every pair of a bucket of up to four lines and joins up a large family of
-    variants without all of its pairs.
+    which joins up a large family of variants without all of its pairs. What this misses is
+    left to :func:`_sharing_words`.
     """
     width = BITS // BLOCKS
     block = [F.shiftrightunsigned("mark", i * width).bitwiseAND(F.lit((1 << width) - 1)) for i in range(BLOCKS)]
@@ -130,16 +174,25 @@ def _near_lines(distinct: DataFrame, similarity: float) -> DataFrame:
             .select(F.least("x.same", "y.same").alias("a"), F.greatest("x.same", "y.same").alias("b")).distinct())
 
 
-def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
-    """``key`` and ``gone``, the numbers (from 0) of the lines that repeat another one.
+def _sharing_words(lines: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a``, ``b`` of lines of different families that may be alike.
 
-    Lines are alike if at most a fifth of their words need an edit; of all lines connected by
-    likeness the one in the document with the smallest key stays, the first there. Lines under
-    five words never count as repeats.
+    Lines meet by each of their rarest words, among those of about their length: a line is
+    in the bucket of its own class of lengths and in the next lower one. They must meet as
+    often as alike lines do.
     """
-    marks = stored(line_marks(documents.where(F.col(key).isNotNull()), key, text))
-    distinct = stored(marks.groupBy("same").agg(*(F.min(name).alias(name) for name in ("mark", "size", "bag")), F.min(F.struct(key, "line")).alias("first")))
-    near = stored(_near_lines(distinct, similarity))
+    step = F.floor(F.log("size") / math.log(max(1 / similarity, 1.01)))
+    rows = (lines.select("same", "family", "size", "bag", step.alias("step"), F.explode("rare").alias("word"))
+            .select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("lower"))
+            .select(F.xxhash64("word", F.col("step") - F.col("lower")).alias("bucket"), "lower", "same", "family", "size", "bag"))
+    meet = F.expr("x.bucket = y.bucket and x.same < y.same and x.family <> y.family and x.lower + y.lower < 2")
+    return (rows.alias("x").join(rows.alias("y"), meet & _may_be_alike(similarity))
+            .groupBy(F.col("x.same").alias("a"), F.col("y.same").alias("b")).agg(F.count("*").alias("met"), F.min(F.least("x.size", "y.size")).alias("size"))
+            .where(F.col("met") > F.floor(F.col("size") / SHARED)).select("a", "b"))
+
+
+def _alike(near: DataFrame, distinct: DataFrame, documents: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
+    """The pairs of ``near`` whose lines are alike, by their words."""
     wanted = stored(near.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
                     .join(distinct, F.col("wanted") == F.col("same")).groupBy(F.col(f"first.{key}").alias("owner"))
                     .agg(F.collect_list(F.struct("first.line", "same")).alias("lines")))
@@ -155,10 +208,28 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([are_alike(a.split(), b.split(), similarity) for a, b in zip(left, right)], dtype=bool)
 
-    links = (near.join(words.select(F.col("same").alias("a"), F.col("words").alias("left")), "a")
-             .join(words.select(F.col("same").alias("b"), F.col("words").alias("right")), "b")
-             .where(alike("left", "right")).select("a", "b"))
-    groups = connected(links)
+    return stored(near.join(words.select(F.col("same").alias("a"), F.col("words").alias("left")), "a")
+                  .join(words.select(F.col("same").alias("b"), F.col("words").alias("right")), "b")
+                  .where(alike("left", "right")).select("a", "b"))
+
+
+def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
+    """``key`` and ``gone``, the numbers (from 0) of the lines that repeat another one.
+
+    Lines are alike if at most a fifth of their words need an edit; of all lines connected by
+    likeness the one in the document with the smallest key stays, the first there. Lines under
+    five words never count as repeats.
+
+    Similar fingerprints join up most families of lines. Then lines of different families
+    that share a rare word are compared, which finds every alike pair that is left.
+    """
+    marks = stored(line_marks(documents.where(F.col(key).isNotNull()), key, text, similarity))
+    distinct = stored(marks.groupBy("same").agg(*(F.min(name).alias(name) for name in ("mark", "size", "bag", "rare")), F.min(F.struct(key, "line")).alias("first")))
+    long = distinct.where(F.col("size") >= LEAST_WORDS)
+    links = _alike(stored(_near_lines(long, similarity)), distinct, documents, key, text, similarity)
+    families = long.join(connected(links), F.col("same") == F.col("node"), "left").withColumn("family", F.coalesce("component", "same"))
+    more = _alike(stored(_sharing_words(stored(families.select("same", "family", "size", "bag", "rare")), similarity)), distinct, documents, key, text, similarity)
+    groups = connected(links.union(more))
     kept = stored(distinct.join(groups, F.col("same") == F.col("node"), "left")
                   .select("same", "first", F.coalesce("component", "same").alias("family")))
     stays = stored(kept.groupBy("family").agg(F.min("first").alias("stays")))

@@ -139,6 +139,24 @@ def test_repeated_lines_go_but_one(spark):
     assert lines.edit_similarity([b"a", b"b", b"c"], [b"a", b"x", b"c", b"d"]) == 0.5
 
 
+def _edited(words, edits, pick):
+    out = list(words)
+    for at in pick.sample(range(len(out)), edits):
+        out[at] = f"new{pick.randrange(10**9)}"
+    return out
+
+
+def test_every_edited_line_is_found(spark):
+    pick, texts = random.Random(4), []
+    vocabulary = ["".join(pick.choices("abcdefghij", k=pick.randint(2, 8))) for _ in range(3000)]
+    for size, edits in [(5, 1), (10, 1), (10, 2), (20, 1), (20, 2), (20, 4), (50, 1), (50, 10), (100, 1), (100, 20)] * 20:
+        words = pick.choices(vocabulary, k=size)
+        texts += [" ".join(words), " ".join(_edited(words, edits, pick))]
+    frame = spark.createDataFrame([(i, text, "xx", None) for i, text in enumerate(texts)], SCHEMA)
+    removed = {row.doc_id: row.lines_removed for row in lines.drop_repeated_lines(frame).collect()}
+    assert removed == {i: i % 2 for i in range(len(texts))}
+
+
 def test_personal_data_and_telling_words(spark, empty):
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
     texts = [f"{word} asks Zebulon, at jo@mail.test, or +1 (555) 010-{i:04}. é😀 a@b.c_d@e.f" for i, word in enumerate(_texts(6, 9))]
