@@ -24,8 +24,8 @@ _MARKS = bytes(set(range(33, 127)) - set(b"abcdefghijklmnopqrstuvwxyz0123456789"
 
 
 def normal_lines(text: str | None) -> list[list[bytes]]:
-    """The words of each line in lower case, without ASCII punctuation."""
-    return [line.split() for line in (text or "").lower().encode("utf-8", "surrogatepass").translate(None, _MARKS).split(b"\n")]
+    """The words of each line in lower case, without ASCII punctuation unless the line has nothing else."""
+    return [line.translate(None, _MARKS).split() or line.split() for line in (text or "").lower().encode("utf-8", "surrogatepass").split(b"\n")]
 
 
 def edit_similarity(a: list[bytes], b: list[bytes]) -> float:
@@ -115,7 +115,7 @@ def rarest_words(hashes: np.ndarray, counts: np.ndarray, frequent: tuple[np.ndar
 
 
 def line_marks(documents: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
-    """A row for each line of five words or more.
+    """A row for each line that isn't blank.
 
     It has ``key``, ``line`` (its number), ``same`` (hash of its words), ``mark`` (SimHash of its
     words), ``size`` (its number of words), ``bag`` (see :func:`word_bags`) and ``rare`` (hashes
@@ -132,7 +132,7 @@ def line_marks(documents: DataFrame, key: str, text: str, similarity: float) ->
             hashes, counts = [], []
             for name, text in zip(*(column.slice(at, 200).to_pylist() for column in batch.columns)):
                 for i, words in enumerate(normal_lines(text)):
-                    if len(words) >= LEAST_WORDS:
+                    if words:
                         keys.append(name)
                         numbers.append(i)
                         same.append(xxh64_intdigest(b" ".join(words)))
@@ -218,7 +218,7 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     Lines are alike if at most a fifth of their words need an edit; of all lines connected by
     likeness the one in the document with the smallest key stays, the first there. Lines under
-    five words never count as repeats.
+    five words repeat only those with the same words; blank lines never do.
 
     Similar fingerprints join up most families of lines. Then lines of different families
     that share a rare word are compared, which finds every alike pair that is left.

@@ -134,11 +134,18 @@ def test_repeated_lines_go_but_one(spark):
     texts = [f"{line}\nshort line", f"Only here is this rather plain sentence.\n{line.upper()}!", line, None, "", "short line"]
     frame = spark.createDataFrame([(i, text, "xx", None) for i, text in enumerate(texts)], SCHEMA)
     rows = {row.doc_id: row for row in lines.drop_repeated_lines(frame).collect()}
-    assert [rows[i].text for i in range(6)] == [texts[0], texts[1].split("\n")[0], "", None, "", "short line"]
-    assert [rows[i].lines_removed for i in range(6)] == [0, 1, 1, 0, 0, 0]
+    assert [rows[i].text for i in range(6)] == [texts[0], texts[1].split("\n")[0], "", None, "", ""]
+    assert [rows[i].lines_removed for i in range(6)] == [0, 1, 1, 0, 0, 1]
     assert lines.edit_similarity([b"a", b"b", b"c"], [b"a", b"x", b"c", b"d"]) == 0.5
 
 
+def test_short_lines_repeat_only_equal_ones(spark):
+    texts = ["All rights reserved.\n\n***\n这是一行没有空格的文字", "all rights  reserved\n\n---\n***", "All rights deserved.\n \n这是一行没有空格的文字\n这是另一行文字"]
+    frame = spark.createDataFrame([(i, text, "xx", None) for i, text in enumerate(texts)], SCHEMA)
+    rows = {row.doc_id: row.text for row in lines.drop_repeated_lines(frame).collect()}
+    assert rows == {0: texts[0], 1: "\n---", 2: "All rights deserved.\n \n这是另一行文字"}
+
+
 def _edited(words, edits, pick):
     out = list(words)
     for at in pick.sample(range(len(out)), edits):
