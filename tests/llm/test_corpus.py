@@ -164,6 +164,20 @@ def test_every_edited_line_is_found(spark):
     assert removed == {i: i % 2 for i in range(len(texts))}
 
 
+def test_lines_in_a_crowded_bucket_match_all_pairs(spark):
+    pick = random.Random(6)
+    base = [f"w{i}" for i in range(40)]
+    texts = [" ".join(_edited(base, pick.choice([3, 5, 7]), pick)) for _ in range(120)]
+    words = [text.encode().split() for text in texts]
+    group = list(range(len(texts)))
+    near = [[j for j, b in enumerate(words) if lines.edit_similarity(a, b) >= 0.8] for a in words]
+    for _ in texts:
+        group = [min(group[j] for j in found) for found in near]
+    frame = spark.createDataFrame([(i, text, "xx", None) for i, text in enumerate(texts)], SCHEMA)
+    removed = {row.doc_id: row.lines_removed for row in lines.drop_repeated_lines(frame).collect()}
+    assert removed == {i: int(first != i) for i, first in enumerate(group)}
+
+
 def test_personal_data_and_telling_words(spark, empty):
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
     texts = [f"{word} asks Zebulon, at jo@mail.test, or +1 (555) 010-{i:04}. é😀 a@b.c_d@e.f" for i, word in enumerate(_texts(6, 9))]
