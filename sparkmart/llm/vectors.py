@@ -12,7 +12,9 @@ from sparkmart.llm.frames import stored
 
 SAMPLE = 20_000  # vectors that the cluster centres are fitted on
 SHARD = 1_000  # vectors of a cluster, or of a part of a large one
-OVERLAP = 2
+OVERLAP = 2  # clusters that each vector joins at least
+MARGIN = 0.06  # it also joins those whose centre's cosine is less than the best one's by this at most
+RECALL = 0.97  # the margin doubles until this share of links is found
 CENTRES = 4_096
 DEGREE, NEAREST, RANDOM, BEAM = 24, 40, 16, 32
 
@@ -104,7 +106,8 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     Returns ``key``, ``n_links`` (other vectors linked directly), ``component_id`` (smallest key
     reachable) and ``kept`` (whether that is the row's own). Null and zero vectors, and those with
     null or non-finite components, link with nothing. Equal vectors are searched for once.
-    Each vector joins its two nearest clusters; a large cluster is cut into parts that meet in pairs.
+    Each vector joins all clusters about as near as its nearest, more of them until a comparison of
+    some vectors with all others shows that few links are missed; a large cluster is cut into parts that meet in pairs.
     Keys are unique; a row without one is left out.
     """
     spark = vectors.sparkSession
@@ -113,19 +116,24 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     named = stored(rows.select("id", F.when(sound, F.xxhash64("x")).alias("same"), F.when(sound, F.col("x")).alias("x")))
     classes = stored(named.where("same is not null").groupBy("same").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("x").alias("x")))
     total = classes.count()
-    if total:
-        links, counts = _linked(classes, total, least)
-        groups = connected(links)
-        classes = (classes.join(counts, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
-                   .select(F.col("same").alias("known"), (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
-    else:
-        classes = classes.select(F.col("same").alias("known"), F.lit(0).alias("n_links"), F.col("id").alias("component_id"))
-    return (named.select("id", "same").join(stored(classes), F.col("same") == F.col("known"), "left")
-            .select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
-            .withColumn("kept", F.col(key) == F.col("component_id")))
-
-
-def _linked(classes: DataFrame, total: int, least: float) -> tuple[DataFrame, DataFrame]:
+    margin = MARGIN
+    while True:
+        if total:
+            links, counts = _linked(classes, total, least, margin)
+            groups = connected(links)
+            known = (classes.join(counts, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
+                     .select(F.col("same").alias("known"), (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
+        else:
+            known = classes.select(F.col("same").alias("known"), F.lit(0).alias("n_links"), F.col("id").alias("component_id"))
+        found = (named.select("id", "same").join(stored(known), F.col("same") == F.col("known"), "left")
+                 .select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+                 .withColumn("kept", F.col(key) == F.col("component_id")))
+        if total < 2 * SHARD or margin >= 2 or link_recall(named.select(F.col("id").alias(key), F.col("x").alias(vector)), found, key, vector, least) >= RECALL:
+            return found  # there is one cluster, or each vector is in all, or enough is found
+        margin *= 2
+
+
+def _linked(classes: DataFrame, total: int, least: float, margin: float) -> tuple[DataFrame, DataFrame]:
     """Links (``a``, ``b``) that join up what is near, and each vector's ``linked`` number of others."""
     spark = classes.sparkSession
     sample = np.array([row.x for row in classes.select("x").sample(min(1.0, SAMPLE / total), seed=3).limit(2 * SAMPLE).collect()] or [classes.first().x])
@@ -134,7 +142,9 @@ def _linked(classes: DataFrame, total: int, least: float) -> tuple[DataFrame, Da
     @F.pandas_udf("array<int>")
     def clusters(x: pd.Series) -> pd.Series:
         near = unit(np.stack(x)) @ middle.value.T
-        return pd.Series(list(np.argsort(-near, axis=1)[:, :OVERLAP].astype(np.int32)))
+        order = np.argsort(-near, axis=1).astype(np.int32)
+        count = np.maximum((near >= near.max(axis=1, keepdims=True) - margin).sum(axis=1), OVERLAP)
+        return pd.Series([row[:n] for row, n in zip(order, count)])
 
     placed = stored(classes.select("id", "copies", "x", clusters("x").alias("near")))
     sizes = placed.select(F.explode("near").alias("cluster")).groupBy("cluster").agg(F.ceil(F.count("*") / (2 * SHARD)).cast("int").alias("parts"))
