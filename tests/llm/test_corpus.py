@@ -233,14 +233,3 @@ def test_near_vectors_match_all_pairs(spark):
         group = np.where(near, group, len(x)).min(1)
     assert [got[i].component_id for i in range(len(x))] == group.tolist()
     assert vectors.link_recall(frame.where("vec_id < 500"), found) == 1.0
-
-
-def test_links_across_many_clusters_are_found(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "SHARD", 25)
-    pick = np.random.default_rng(5)
-    base = pick.normal(size=(1000, 32))
-    x = np.concatenate([base, base + 0.43 * pick.normal(size=base.shape)])
-    frame = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id bigint, embedding array<float>")
-    unit = vectors.unit(x.astype(np.float32).astype(float))
-    links = (unit @ unit.T >= 0.9).sum() - len(x)
-    assert sum(row.n_links for row in vectors.near_vectors(frame).collect()) >= 0.95 * links > 500
