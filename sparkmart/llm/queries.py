@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.llm import lines, packing, passages, personal, pieces, quality, simhash, token_counts, vectors
+from sparkmart.llm import infill, lines, packing, passages, personal, pieces, quality, secrets, simhash, token_counts, vectors
 from sparkmart.sources.tables import read_table
 
 
@@ -83,3 +83,19 @@ def documents_without_known_passages(spark: SparkSession, folder: str) -> DataFr
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """How many other vectors each embedding is linked with, and the group it belongs to."""
     return vectors.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def documents_to_fill_in(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with digests of the result and of the text restored from it."""
+    made = infill.fill_in_middle(read_table(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infill.original_text(), 256).alias("restored_sha256"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of passwords, keys and other secrets in each document, and of strings that look random."""
+    places = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+    count = lambda kind: F.size(F.filter("base", lambda x: x.kind == kind)).cast("bigint").alias(f"n_{kind}")
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    every = F.array_sort(F.concat("base", "random"), lambda a, b: a.start - b.start)
+    return found.select("doc_id", *map(count, secrets.KINDS), F.sha2(places("base"), 256).alias("base_sha256"), places(every).alias("spans"))
