@@ -533,6 +533,22 @@ FROM f WHERE line_no > 1 AND txt <> ''
 _HEADER = "['order_id', 'order_date', 'customer_id', 'product_name', 'category', 'region', " \
           "'quantity', 'unit_price', 'discount_pct', 'revenue', 'payment_mode']"
 
+# Each file's columns, and the first type that fits all of a column's values.
+INFER_CSV_SCHEMA_SQL = _CSV_FIELDS + f"""
+, h AS (SELECT object_key, unnest(range(1, len(fields) + 1)) AS position, unnest(fields) AS column_name FROM f WHERE line_no = 1),
+v AS (SELECT object_key, unnest(range(1, len(fields) + 1)) AS position, unnest(fields) AS value FROM f WHERE line_no > 1 AND txt <> ''),
+t AS (SELECT object_key, position, count(*) AS n,
+             bool_and({_INT_OK.format('value')} AND TRY_CAST(value AS INTEGER) IS NOT NULL) AS is_int,
+             bool_and({_INT_OK.format('value')} AND TRY_CAST(value AS BIGINT) IS NOT NULL) AS is_bigint,
+             bool_and({_DBL_OK.format('value')} OR value = 'NaN') AS is_double,
+             bool_and(regexp_full_match(value, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(value, '%Y-%m-%d') IS NOT NULL) AS is_date
+      FROM v WHERE value IS NOT NULL GROUP BY ALL)
+SELECT object_key, CAST(position AS INTEGER) AS position, column_name,
+       CASE WHEN is_int THEN 'int' WHEN is_bigint THEN 'bigint' WHEN is_double THEN 'double' WHEN is_date THEN 'date' ELSE 'string' END AS data_type,
+       coalesce(n, 0) AS filled_rows
+FROM h LEFT JOIN t USING (object_key, position)
+"""
+
 CSV_STRICT_SQL = _CSV_FIELDS + f"""
 , d AS (
   SELECT object_key, line_no,
