@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions import normalize_region
+from sparkmart.operators.quality import accepted, quarantined
 from sparkmart.schemas import ANONYMOUS, VARCHAR_WIDTHS
 
 
@@ -138,7 +139,14 @@ def _money_total(df: DataFrame, col: str, check: str, side: str) -> DataFrame:
                   (F.count(money(col)) if side == "a" else F.lit(0).cast("bigint")).alias("g"))
 
 
-def mart_reconciliation(raw: DataFrame, tagged: DataFrame, stg: DataFrame) -> DataFrame:
+def _row_total(df: DataFrame, side: str) -> DataFrame:
+    """One partial row of the check that every landed row is either accepted or quarantined."""
+    count, zero = F.count(F.lit(1)).cast("decimal(30,2)"), F.lit(0).cast("decimal(30,2)")
+    return df.agg(F.lit("split").alias("check_name"), (count if side == "e" else zero).alias("e"),
+                  (count if side == "a" else zero).alias("a"), F.lit(0).cast("bigint").alias("g"))
+
+
+def mart_reconciliation(raw: DataFrame, stg: DataFrame) -> DataFrame:
     """Check that staging and the marts agree on counts and revenue.
 
     Each check compares an expected and an actual exact sum; a check passes when they
@@ -155,11 +163,7 @@ def mart_reconciliation(raw: DataFrame, tagged: DataFrame, stg: DataFrame) -> Da
     known = stg.filter(F.col("customer_id") != "ANONYMOUS")
 
     parts = [
-        tagged.agg(F.lit("split").alias("check_name"),
-                   F.count(F.lit(1)).cast("decimal(30,2)").alias("e"),
-                   (F.count_if(F.col("quarantine_reason").isNull())
-                    + F.count_if(F.col("quarantine_reason").isNotNull())).cast("decimal(30,2)").alias("a"),
-                   F.lit(0).cast("bigint").alias("g")),
+        _row_total(raw, "e"), _row_total(accepted(raw), "a"), _row_total(quarantined(raw), "a"),
         _money_total(stg, "revenue", "region_mart", "e"),
         _money_total(region_mart, "total_revenue", "region_mart", "a"),
         _money_total(stg, "revenue", "product_mart", "e"),

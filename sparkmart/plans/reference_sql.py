@@ -760,3 +760,14 @@ SELECT {_NO_STAMP} FROM lake_rows
 WHERE order_date IS NULL OR order_date NOT IN (SELECT order_date FROM bd)
 UNION ALL SELECT {_NO_STAMP} FROM bd
 """
+
+# The typed warehouse tables: rows that fit their columns, what is staged of them, and the rest.
+_FITS = " AND ".join(f"coalesce(length({column}) <= {width}, true)" for column, width in _WIDTHS)
+
+LOAD_WAREHOUSE_SQL = f"""
+WITH s AS ({lake_stg(f"(SELECT * FROM lake_rows WHERE {_FITS})")})
+SELECT 'staging.sales_raw' AS table_name, count(*) AS "rows", {cents(f"sum({_cents('revenue_clean')})")} AS revenue FROM lake_rows WHERE {_FITS}
+UNION ALL SELECT 'staging.sales_rejected', count(*), {cents(f"sum({_cents('revenue_clean')})")} FROM lake_rows WHERE NOT ({_FITS})
+UNION ALL SELECT 'analytics.fact_sales', count(*), {cents("sum(rev_cents)")} FROM s
+UNION ALL SELECT 'analytics.daily_sales_summary', (SELECT count(*) FROM (SELECT DISTINCT order_date, region, category FROM s)), {cents("sum(rev_cents)")} FROM s
+"""

@@ -107,7 +107,8 @@ def region_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile(spark: SparkSession, folder: str) -> DataFrame:
-    return K.profile(tables.sale_rows(spark, folder))
+    """The landed rows as they are stored, not as jobs read them."""
+    return K.profile(tables.read_table(spark, folder, "sale_rows"))
 
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,11 +194,7 @@ def lake_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    raw = tables.raw_sales(spark, folder)
-    stg = staged_sales(spark, folder)
-    return K.mart_reconciliation(raw, Q.tag_reasons(raw), stg)
-
-
+    return K.mart_reconciliation(tables.raw_sales(spark, folder), staged_sales(spark, folder))
 
 
 

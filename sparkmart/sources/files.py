@@ -48,8 +48,9 @@ def land_raw(df: DataFrame, root: str) -> DataFrame:
     """Write raw rows as header CSV under ``root/sales/year=YYYY/month=MM/`` of the UTC
     date of their ``landed_at``, one file per landing date, values verbatim.
 
-    Each landing date goes to its own task (partitioned by date index), so a date is
-    one file; dates share nothing. Returns the written files: path and directory."""
+    Each landing date goes to its own task (partitioned by date index) and its own folder
+    ``day=DD``, so a date is one file; dates share nothing. Landing a date again replaces
+    its file. Returns the written files: path and directory of the month."""
     dated = df.withColumn("_day", utc_date("landed_at"))
     days = dated.select("_day").distinct()
     n_days = days.count()
@@ -60,9 +61,9 @@ def land_raw(df: DataFrame, root: str) -> DataFrame:
            .withColumn("year", F.date_format("_day", "yyyy"))
            .withColumn("month", F.date_format("_day", "MM"))
            .repartitionById(n_days, F.col("_i").cast("int"))
-           .select(*RAW_COLUMNS, "year", "month"))
+           .select(*RAW_COLUMNS, "year", "month", F.date_format("_day", "dd").alias("day")))
     target = f"{root.rstrip('/')}/sales"
-    (out.write.mode("append").partitionBy("year", "month")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", "day")
      .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(target))
     return landed_files(df.sparkSession, root)
@@ -72,7 +73,7 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
     """CSV files under the landing root, with their directory relative to it."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
              .option("recursiveFileLookup", True).load(root).select("path"))
-    return files.select("path", F.regexp_extract("path", r"(sales/year=[0-9]{4}/month=[0-9]{2})/[^/]+$", 1)
+    return files.select("path", F.regexp_extract("path", r"(sales/year=[0-9]{4}/month=[0-9]{2})/(?:day=[0-9]{2}/)?[^/]+$", 1)
                         .alias("landing_dir"))
 
 
@@ -83,7 +84,7 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     cols = [F.when(~F.isnan(c), F.col(c)).alias(c) if c in ("unit_price", "revenue") else F.col(c)
             for c in RAW_COLUMNS]
     landing_dir = F.regexp_extract(F.col("_metadata.file_path"),
-                                   r"(sales/year=[0-9]{4}/month=[0-9]{2})/[^/]+$", 1)
+                                   r"(sales/year=[0-9]{4}/month=[0-9]{2})/(?:day=[0-9]{2}/)?[^/]+$", 1)
     return df.select(*cols, landing_dir.alias("landing_dir"))
 
 
@@ -145,11 +146,12 @@ def rewrite_timestamps(spark: SparkSession, src: str, dst: str,
     microseconds, values unchanged; returns the rewritten data.
 
     ``nanos_columns`` name integer columns holding nanoseconds since the epoch (as
-    Spark reads nanosecond timestamps); they become timestamps of value div 1000."""
+    Spark reads nanosecond timestamps); they become timestamps of value div 1000. Without
+    them, a column in nanoseconds is an error; :func:`sparkmart.sources.timestamps.repair_timestamps` finds such columns itself."""
     if src.rstrip("/") == dst.rstrip("/"):
         raise ValueError("the rewrite goes to a new path, never in place")
     previous = spark.conf.get("spark.sql.legacy.parquet.nanosAsLong", "false")
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true" if nanos_columns else "false")
     try:
         df = spark.read.parquet(src)
         cols = [F.expr(f"timestamp_micros(`{c}` div 1000)").alias(c) if c in nanos_columns else F.col(c)
@@ -161,8 +163,16 @@ def rewrite_timestamps(spark: SparkSession, src: str, dst: str,
     return spark.read.parquet(dst)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def list_data_files(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
-    """Data files under ``root`` with sizes (only the listing is read, not content)."""
+    """Data files under ``root`` with sizes (only the listing is read, not content). A
+    folder that doesn't exist has none."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], "path string, length bigint, modificationTime timestamp")
     return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
             .option("recursiveFileLookup", True).load(root)
             .select("path", "length", "modificationTime"))

@@ -185,3 +185,61 @@ def test_replace_dates_reaches_dated_rows_in_the_default_partition(spark, tmp_pa
     stray.write.partitionBy("year", "month").parquet(target)
     W.replace_dates(spark, _clean(spark, [raw_row("N", "2024-01-02")]), target)
     assert _ids(files.read_lake(spark, target)) == ["N"]
+
+
+def test_landing_a_date_again_replaces_its_file(spark, tmp_path):
+    rows = [(raw_row("A"), "sales/f1.csv", 1, dt.datetime(2024, 6, 1, 5)), (raw_row("B"), "sales/f2.csv", 1, dt.datetime(2024, 6, 2, 5))]
+    for _ in range(2):
+        assert files.land_raw(landed_df(spark, rows), str(tmp_path)).count() == 2
+    files.land_raw(landed_df(spark, [(raw_row("C"), *rows[0][1:])]), str(tmp_path))
+    assert _ids(files.read_landed(spark, str(tmp_path))) == ["B", "C"]
+    assert {r["landing_dir"] for r in files.read_landed(spark, str(tmp_path)).collect()} == {"sales/year=2024/month=06"}
+
+
+def test_a_missing_folder_has_no_files(spark, tmp_path):
+    assert files.list_data_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_unnamed_nanosecond_columns_are_not_turned_into_numbers(spark, tmp_path):
+    (tmp_path / "src").mkdir()
+    pq.write_table(pa.table({"ts": pa.array([1], pa.timestamp("ns", "UTC"))}), tmp_path / "src" / "a.parquet")
+    with pytest.raises(Exception):
+        files.rewrite_timestamps(spark, str(tmp_path / "src"), str(tmp_path / "dst"))
+
+
+def test_files_of_a_bucket_hold_ranges_of_their_own(spark, tmp_path):
+    W.create_warehouse(spark, str(tmp_path / "wh"))
+    fact = _clean(spark, [raw_row(f"O{i}", f"2024-0{1 + i % 6}-1{i % 9}", region=f"R{i % 3}") for i in range(400)]).repartition(7)
+    back = W.write_clustered(fact, "warehouse.t_ranges", "region", "order_date", 4)
+    spans = [tuple(r) for r in back.groupBy(F.col("_metadata.file_name"), "region").agg(F.min("order_date"), F.max("order_date")).collect()]
+    for name, region, first, last in spans:
+        assert all(last <= a or b <= first for other, r, a, b in spans if r == region and other != name)
+    assert len({name for name, *_ in spans}) <= 3 + spark.sparkContext.defaultParallelism * 2
+
+
+def test_texts_that_are_too_long_are_set_aside(spark, tmp_path):
+    # Made-up lake rows: one id and one region are longer than their columns.
+    rows = [raw_row("A"), raw_row("B" * 21), raw_row("C", region="x" * 51), raw_row("D", price=0.0), raw_row("E", "bad date"), raw_row("A", region=None)]
+    for _ in range(2):
+        report = {r["table_name"]: (r["rows"], r["revenue"]) for r in W.load_warehouse(spark, _clean(spark, rows), str(tmp_path / "wh")).collect()}
+        assert report == {"staging.sales_raw": (4, 30.0), "staging.sales_rejected": (2, 20.0),
+                          "analytics.fact_sales": (2, 20.0), "analytics.daily_sales_summary": (2, 20.0)}
+    assert {r["order_id"][0]: r["too_long"] for r in spark.table(W.REJECTED).collect()} == {"B": "order_id", "C": "region"}
+
+
+def test_the_daily_batch_loads_both_stores(spark, tmp_path):
+    from sparkmart.plans import jobs
+    W.create_warehouse(spark, str(tmp_path / "wh"))
+    batch = raw_df(spark, [raw_row("A"), raw_row("B", quantity=0)])
+    lake, store = str(tmp_path / "lake"), str(tmp_path / "store")
+    jobs.run_batch(spark, batch, store, str(tmp_path / "q"), "b1", "warehouse.t_both", lake_path=lake)
+    assert _ids(files.read_lake(spark, lake)) == _ids(files.read_lake(spark, store)) == ["A"]
+
+
+def test_rows_that_no_rule_covers_break_the_reconciliation(spark, monkeypatch):
+    from sparkmart.operators import checks
+    raw = raw_df(spark, [raw_row("A"), raw_row("B", quantity=0)])
+    split = lambda: {r["check_name"]: r["passed"] for r in checks.mart_reconciliation(raw, C.stg_sales(C.clean_sales(raw))).collect()}["split"]
+    assert split()
+    monkeypatch.setattr(checks, "quarantined", lambda df: df.limit(0))
+    assert not split()
