@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.llm.components import connected
-from sparkmart.llm.frames import by_batch, join_by_key, stored
+from sparkmart.llm.frames import by_batch, join_by_key, saved
 from sparkmart.llm.simhash import BITS, majority
 
 LEAST_WORDS = 5
@@ -193,7 +193,7 @@ def _sharing_words(lines: DataFrame, similarity: float) -> DataFrame:
 
 def _alike(near: DataFrame, distinct: DataFrame, documents: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
     """The pairs of ``near`` whose lines are alike, by their words."""
-    wanted = stored(near.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
+    wanted = saved(near.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
                     .join(distinct, F.col("wanted") == F.col("same")).groupBy(F.col(f"first.{key}").alias("owner"))
                     .agg(F.collect_list(F.struct("first.line", "same")).alias("lines")))
 
@@ -202,13 +202,13 @@ def _alike(near: DataFrame, distinct: DataFrame, documents: DataFrame, key: str,
         found = normal_lines(text)
         return [(x.same, b" ".join(found[x.line]).decode("utf-8", "replace")) for x in lines if x.line < len(found)]
 
-    words = stored(join_by_key(documents.select(key, text), wanted, key, "owner").select(F.explode(pick(text, "lines")).alias("x")).select("x.*").dropDuplicates(["same"]))
+    words = saved(join_by_key(documents.select(key, text), wanted, key, "owner").select(F.explode(pick(text, "lines")).alias("x")).select("x.*").dropDuplicates(["same"]))
 
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([are_alike(a.split(), b.split(), similarity) for a, b in zip(left, right)], dtype=bool)
 
-    return stored(near.join(words.select(F.col("same").alias("a"), F.col("words").alias("left")), "a")
+    return saved(near.join(words.select(F.col("same").alias("a"), F.col("words").alias("left")), "a")
                   .join(words.select(F.col("same").alias("b"), F.col("words").alias("right")), "b")
                   .where(alike("left", "right")).select("a", "b"))
 
@@ -223,17 +223,17 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     Similar fingerprints join up most families of lines. Then lines of different families
     that share a rare word are compared, which finds every alike pair that is left.
     """
-    marks = stored(line_marks(documents.where(F.col(key).isNotNull()), key, text, similarity))
-    distinct = stored(marks.groupBy("same").agg(*(F.min(name).alias(name) for name in ("mark", "size", "bag", "rare")), F.min(F.struct(key, "line")).alias("first")))
+    marks = saved(line_marks(documents.where(F.col(key).isNotNull()), key, text, similarity))
+    distinct = saved(marks.groupBy("same").agg(*(F.min(name).alias(name) for name in ("mark", "size", "bag", "rare")), F.min(F.struct(key, "line")).alias("first")))
     long = distinct.where(F.col("size") >= LEAST_WORDS)
-    links = _alike(stored(_near_lines(long, similarity)), distinct, documents, key, text, similarity)
+    links = _alike(saved(_near_lines(long, similarity)), distinct, documents, key, text, similarity)
     families = long.join(connected(links), F.col("same") == F.col("node"), "left").withColumn("family", F.coalesce("component", "same"))
-    more = _alike(stored(_sharing_words(stored(families.select("same", "family", "size", "bag", "rare")), similarity)), distinct, documents, key, text, similarity)
+    more = _alike(saved(_sharing_words(saved(families.select("same", "family", "size", "bag", "rare")), similarity)), distinct, documents, key, text, similarity)
     groups = connected(links.union(more))
-    kept = stored(distinct.join(groups, F.col("same") == F.col("node"), "left")
+    kept = saved(distinct.join(groups, F.col("same") == F.col("node"), "left")
                   .select("same", "first", F.coalesce("component", "same").alias("family")))
-    stays = stored(kept.groupBy("family").agg(F.min("first").alias("stays")))
-    named = stored(kept.select("same", "family").join(stays, "family").select(F.col("same").alias("known"), "stays"))
+    stays = saved(kept.groupBy("family").agg(F.min("first").alias("stays")))
+    named = saved(kept.select("same", "family").join(stays, "family").select(F.col("same").alias("known"), "stays"))
     return (marks.join(named, F.col("same") == F.col("known")).where(F.struct(key, "line") != F.col("stays"))
             .groupBy(key).agg(F.collect_set("line").alias("gone")))
 
@@ -244,7 +244,7 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     Texts without repeats, null texts and rows without a key are unchanged. A document of which no line is
     left has an empty text. Rows that share a key count as one document.
     """
-    gone = stored(repeated_lines(documents, key, text, similarity).select(F.col(key).alias("_owner"), "gone"))
+    gone = saved(repeated_lines(documents, key, text, similarity).select(F.col(key).alias("_owner"), "gone"))
     joined = join_by_key(documents, gone.withColumnRenamed("gone", "_gone"), key, "_owner", "left")
     left = F.array_join(F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains("_gone", i)), "\n")
     keep = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(left)

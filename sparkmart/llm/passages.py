@@ -14,12 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.llm.frames import by_batch, join_by_key, stored
+from sparkmart.llm.frames import by_batch, join_by_key, passes, saved, sieve
 from sparkmart.llm.sketches import mix
 
 LENGTH = 50
 SHORT = 24
-KNOWN = 4_000_000  # names that are broadcast at most, 8 bytes each
 TEXTS = 50  # read at once, so that their arrays stay in the processor's cache
 
 
@@ -89,7 +88,9 @@ def repeated_windows(documents: DataFrame, key: str, text: str) -> DataFrame:
         return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(low.view(np.int64))], names=[key, "short"])
 
     def named_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, begins, owner, first, end, low = _windows(batch.column(1).to_pylist())
+        data, begins, *found = _windows(batch.column(1).to_pylist())
+        met = passes(shorts_met.value, found[3])
+        owner, first, end, low = (x[met] for x in found)
         run = _run_names(data, first, end) if len(first) else low
         place = first - begins[owner]
         return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(low.view(np.int64)), pa.array(run.view(np.int64)),
@@ -105,19 +106,24 @@ def repeated_windows(documents: DataFrame, key: str, text: str) -> DataFrame:
         size = (end - start).astype(np.int64)
         step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
         at = np.repeat((np.cumsum(sizes) - sizes)[owner] + start, size) + step
-        return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.repeat(owner, size))), pa.array(np.repeat(run, size)), pa.array(step.astype(np.int32)),
-                                           pa.array(_names(b"".join([*coded, bytes(64)]), LENGTH, at).view(np.int64))], names=["owner", "of", "step", "name"])
+        names = _names(b"".join([*coded, bytes(64)]), LENGTH, at)
+        met = passes(names_met.value, names) if names_met else slice(None)
+        return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.repeat(owner, size)[met])), pa.array(np.repeat(run, size)[met]), pa.array(step.astype(np.int32)[met]),
+                                           pa.array(names[met].view(np.int64))], names=["owner", "of", "step", "name"])
 
+    share, names_met = documents.sparkSession.sparkContext.broadcast, None
     short = by_batch(texts, shorts, f"`{key}` {kind}, short bigint", rows=TEXTS)
-    shared = stored(short.groupBy("short").agg(F.min(key).alias("low"), F.max(key).alias("high")).where("low < high").select(F.col("short").alias("known")))
-    runs = stored(join_by_key(by_batch(texts, named_runs, f"`{key}` {kind}, short bigint, run bigint, start int, end int", rows=TEXTS), shared, "short", "known", most=KNOWN)
+    shared = saved(short.groupBy("short").agg(F.min(key).alias("low"), F.max(key).alias("high")).where("low < high").select(F.col("short").alias("known")))
+    shorts_met = share(sieve(shared))  # leaves most names of one document out, before any join
+    runs = saved(join_by_key(by_batch(texts, named_runs, f"`{key}` {kind}, short bigint, run bigint, start int, end int", rows=TEXTS), shared, "short", "known")
                   .select(key, "short", "run", "start", "end"))
-    firsts = stored(runs.groupBy("run").agg(F.min(F.struct(key, "start", "end", "short")).alias("x")).select(F.col("run").alias("same"), F.col(f"x.{key}").alias("low"), "x.start", "x.end", "x.short"))
-    mixed = stored(firsts.groupBy("short").agg(F.min("low").alias("lowest"), F.max("low").alias("highest")).where("lowest < highest").select(F.col("short").alias("known")))
-    edges = stored(join_by_key(firsts, mixed, "short", "known").groupBy(F.col("low").alias("_owner")).agg(F.collect_list(F.struct("same", "start", "end")).alias("_runs")))
-    single = by_batch(join_by_key(texts, edges, key, "_owner").select(key, text, "_runs"), positions, f"owner {kind}, of bigint, step int, name bigint", rows=TEXTS)
-    known = stored(single.groupBy("name").agg(F.min("owner").alias("before"), F.max("owner").alias("last")).where("before < last").select(F.col("name").alias("known"), "before"))
-    parts = stored(join_by_key(single, known, "name", "known").where("owner > before").select("of", "owner", "step"))
+    firsts = saved(runs.groupBy("run").agg(F.min(F.struct(key, "start", "end", "short")).alias("x")).select(F.col("run").alias("same"), F.col(f"x.{key}").alias("low"), "x.start", "x.end", "x.short"))
+    mixed = saved(firsts.groupBy("short").agg(F.min("low").alias("lowest"), F.max("low").alias("highest")).where("lowest < highest").select(F.col("short").alias("known")))
+    edges = saved(join_by_key(firsts, mixed, "short", "known").groupBy(F.col("low").alias("_owner")).agg(F.collect_list(F.struct("same", "start", "end")).alias("_runs")))
+    single = lambda: by_batch(join_by_key(texts, edges, key, "_owner").select(key, text, "_runs"), positions, f"owner {kind}, of bigint, step int, name bigint", rows=TEXTS)
+    known = saved(single().groupBy("name").agg(F.min("owner").alias("before"), F.max("owner").alias("last")).where("before < last").select(F.col("name").alias("known"), "before"))
+    names_met = share(sieve(known))
+    parts = saved(join_by_key(single(), known, "name", "known").where("owner > before").select("of", "owner", "step"))
     whole = runs.join(firsts.select("same", "low"), F.col("run") == F.col("same")).where(F.col(key) > F.col("low")).select(key, "start", "end")
     return whole.union(runs.join(parts, (F.col("run") == F.col("of")) & (F.col(key) == F.col("owner")))
                        .select(key, F.col("start") + F.col("step"), F.col("start") + F.col("step") + 1))
@@ -131,8 +137,8 @@ def drop_passages(documents: DataFrame, key: str = "doc_id", text: str = "text")
     """
     marked = documents.select(key, text).where(F.col(key).isNotNull())
     hashed = marked.select(key, F.xxhash64(text).alias("same"), F.octet_length(text).alias("size")).where(F.col("size") >= LENGTH)
-    firsts = stored(hashed.groupBy("same", "size").agg(F.min(key).alias("first"), F.count("*").alias("copies")).where("copies > 1"))
-    copies = stored(hashed.join(firsts.select(F.col("same").alias("known"), F.col("size").alias("length"), "first"), (F.col("same") == F.col("known")) & (F.col("size") == F.col("length")))
+    firsts = saved(hashed.groupBy("same", "size").agg(F.min(key).alias("first"), F.count("*").alias("copies")).where("copies > 1"))
+    copies = saved(hashed.join(firsts.select(F.col("same").alias("known"), F.col("size").alias("length"), "first"), (F.col("same") == F.col("known")) & (F.col("size") == F.col("length")))
                     .where(F.col(key) > F.col("first")).select(F.col(key).alias("_copy")))
     single = join_by_key(marked, copies, key, "_copy", "left_anti")
 
@@ -147,7 +153,7 @@ def drop_passages(documents: DataFrame, key: str = "doc_id", text: str = "text")
         return pd.Series(out, dtype=object)
 
     both = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
-    gone = stored(repeated_windows(single, key, text).groupBy(F.col(key).alias("_owner")).agg(F.collect_list(both).alias("ranges"))
+    gone = saved(repeated_windows(single, key, text).groupBy(F.col(key).alias("_owner")).agg(F.collect_list(both).alias("ranges"))
                   .select("_owner", runs("ranges").alias("_runs"))
                   .union(copies.select("_copy", F.array(F.lit(0), F.lit(2**31 - 1)))))
     kind = documents.schema[key].dataType.simpleString()
