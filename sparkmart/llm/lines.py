@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.llm.components import connected
-from sparkmart.llm.frames import by_batch, join_by_key, saved
+from sparkmart.llm.frames import by_batch, join_by_key, passes, saved, sieve
 from sparkmart.llm.simhash import BITS, majority
 
 LEAST_WORDS = 5
@@ -179,12 +179,22 @@ def _sharing_words(lines: DataFrame, similarity: float) -> DataFrame:
 
     Lines meet by each of their rarest words, among those of about their length: a line is
     in the bucket of its own class of lengths and in the next lower one. They must meet as
-    often as alike lines do.
+    often as alike lines do. Most buckets have a single line; those are counted by their
+    hashes first, so that their rows aren't shuffled.
     """
     step = F.floor(F.log("size") / math.log(max(1 / similarity, 1.01)))
     rows = (lines.select("same", "family", "size", "bag", step.alias("step"), F.explode("rare").alias("word"))
             .select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("lower"))
             .select(F.xxhash64("word", F.col("step") - F.col("lower")).alias("bucket"), "lower", "same", "family", "size", "bag"))
+    own = 2**32 + 1  # counts for a line in its own class; some line must be, and not alone
+    shared = saved(rows.groupBy("bucket").agg(F.sum(F.when(F.col("lower") == 0, F.lit(own)).otherwise(F.lit(1))).alias("n")).where(F.col("n") > own).select("bucket"))
+    found = lines.sparkSession.sparkContext.broadcast(sieve(shared))
+
+    @F.pandas_udf("boolean")
+    def met(bucket: pd.Series) -> pd.Series:
+        return pd.Series(passes(found.value, bucket.to_numpy().view(np.uint64)))
+
+    rows = rows.where(met("bucket"))
     meet = F.expr("x.bucket = y.bucket and x.same < y.same and x.family <> y.family and x.lower + y.lower < 2")
     return (rows.alias("x").join(rows.alias("y"), meet & _may_be_alike(similarity))
             .groupBy(F.col("x.same").alias("a"), F.col("y.same").alias("b")).agg(F.count("*").alias("met"), F.min(F.least("x.size", "y.size")).alias("size"))

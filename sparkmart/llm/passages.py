@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.llm.frames import by_batch, join_by_key, passes, saved, sieve
+from sparkmart.llm.frames import by_batch, passes, saved, sieve
 from sparkmart.llm.sketches import mix
 
 LENGTH = 50
@@ -22,6 +22,10 @@ SHORT = 24
 TEXTS = 50  # read at once, so that their arrays stay in the processor's cache
 
 
+def _joined(left: DataFrame, right: DataFrame, key: str, other: str, how: str = "inner") -> DataFrame:
+    return left.join(right, left[key] == right[other], how)
+
+
 def _names(data: bytes, length: int, some: np.ndarray | slice = slice(None)) -> np.ndarray:
     """A 64-bit name for the ``length`` bytes from each position, or some (``data`` ends with 64 spare bytes)."""
     at = lambda offset: np.ndarray((len(data) - 64,), "<u8", data, offset, (1,))[some]
@@ -115,15 +119,15 @@ def repeated_windows(documents: DataFrame, key: str, text: str) -> DataFrame:
     short = by_batch(texts, shorts, f"`{key}` {kind}, short bigint", rows=TEXTS)
     shared = saved(short.groupBy("short").agg(F.min(key).alias("low"), F.max(key).alias("high")).where("low < high").select(F.col("short").alias("known")))
     shorts_met = share(sieve(shared))  # leaves most names of one document out, before any join
-    runs = saved(join_by_key(by_batch(texts, named_runs, f"`{key}` {kind}, short bigint, run bigint, start int, end int", rows=TEXTS), shared, "short", "known")
+    runs = saved(_joined(by_batch(texts, named_runs, f"`{key}` {kind}, short bigint, run bigint, start int, end int", rows=TEXTS), shared, "short", "known")
                   .select(key, "short", "run", "start", "end"))
     firsts = saved(runs.groupBy("run").agg(F.min(F.struct(key, "start", "end", "short")).alias("x")).select(F.col("run").alias("same"), F.col(f"x.{key}").alias("low"), "x.start", "x.end", "x.short"))
     mixed = saved(firsts.groupBy("short").agg(F.min("low").alias("lowest"), F.max("low").alias("highest")).where("lowest < highest").select(F.col("short").alias("known")))
-    edges = saved(join_by_key(firsts, mixed, "short", "known").groupBy(F.col("low").alias("_owner")).agg(F.collect_list(F.struct("same", "start", "end")).alias("_runs")))
-    single = lambda: by_batch(join_by_key(texts, edges, key, "_owner").select(key, text, "_runs"), positions, f"owner {kind}, of bigint, step int, name bigint", rows=TEXTS)
+    edges = saved(_joined(firsts, mixed, "short", "known").groupBy(F.col("low").alias("_owner")).agg(F.collect_list(F.struct("same", "start", "end")).alias("_runs")))
+    single = lambda: by_batch(_joined(texts, edges, key, "_owner").select(key, text, "_runs"), positions, f"owner {kind}, of bigint, step int, name bigint", rows=TEXTS)
     known = saved(single().groupBy("name").agg(F.min("owner").alias("before"), F.max("owner").alias("last")).where("before < last").select(F.col("name").alias("known"), "before"))
     names_met = share(sieve(known))
-    parts = saved(join_by_key(single(), known, "name", "known").where("owner > before").select("of", "owner", "step"))
+    parts = saved(_joined(single(), known, "name", "known").where("owner > before").select("of", "owner", "step"))
     whole = runs.join(firsts.select("same", "low"), F.col("run") == F.col("same")).where(F.col(key) > F.col("low")).select(key, "start", "end")
     return whole.union(runs.join(parts, (F.col("run") == F.col("of")) & (F.col(key) == F.col("owner")))
                        .select(key, F.col("start") + F.col("step"), F.col("start") + F.col("step") + 1))
@@ -140,7 +144,7 @@ def drop_passages(documents: DataFrame, key: str = "doc_id", text: str = "text")
     firsts = saved(hashed.groupBy("same", "size").agg(F.min(key).alias("first"), F.count("*").alias("copies")).where("copies > 1"))
     copies = saved(hashed.join(firsts.select(F.col("same").alias("known"), F.col("size").alias("length"), "first"), (F.col("same") == F.col("known")) & (F.col("size") == F.col("length")))
                     .where(F.col(key) > F.col("first")).select(F.col(key).alias("_copy")))
-    single = join_by_key(marked, copies, key, "_copy", "left_anti")
+    single = _joined(marked, copies, key, "_copy", "left_anti")
 
     @F.pandas_udf("array<int>")
     def runs(ranges: pd.Series) -> pd.Series:
@@ -168,5 +172,5 @@ def drop_passages(documents: DataFrame, key: str = "doc_id", text: str = "text")
         columns = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
         return pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[key, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return by_batch(join_by_key(documents.select(key, text), gone, key, "_owner", "left").select(key, text, "_runs"), cut,
+    return by_batch(_joined(documents.select(key, text), gone, key, "_owner", "left").select(key, text, "_runs"), cut,
                     f"`{key}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
