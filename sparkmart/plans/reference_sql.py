@@ -200,6 +200,15 @@ SELECT customer_id, min(order_date) AS first_order_date, max(order_date) AS last
 FROM stg WHERE customer_id <> 'ANONYMOUS' GROUP BY customer_id
 """)
 
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH c AS ({CUSTOMER_SUMMARY_SQL}), n AS (SELECT count(*) AS n FROM c)
+SELECT customer_id,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date) - 1) // n AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // n AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue NULLS FIRST) - 1) // n AS INTEGER) AS money_score
+FROM c, n
+"""
+
 ORDER_TOTALS_SQL = with_stg(f"""
 SELECT order_id, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units, {cents()} AS revenue,
        min(order_date) AS first_order_date, count(DISTINCT customer_id) AS customers
@@ -501,6 +510,32 @@ SELECT order_id, order_date, customer_id, product_name, category, region, quanti
 FROM lake_rows GROUP BY ALL
 """
 
+_OLD = "pipeline_version IS DISTINCT FROM 'v1.0'"
+
+# Without the run stamp of rows cleaned anew.
+REPROCESS_OLD_VERSIONS_SQL = f"""
+SELECT order_id, order_date, customer_id, category, quantity, unit_price, discount_pct, payment_mode, revenue_mismatch,
+       CASE WHEN {_OLD} THEN trim(product_name, ' ') ELSE product_name END AS product_name,
+       CASE WHEN {_OLD} THEN {_REGION} ELSE region END AS region,
+       CASE WHEN {_OLD} THEN CAST(year(order_date) AS INTEGER) ELSE year END AS year,
+       CASE WHEN {_OLD} THEN CAST(month(order_date) AS INTEGER) ELSE month END AS month,
+       CASE WHEN {_OLD} THEN CAST(day(order_date) AS INTEGER) ELSE day END AS day,
+       CASE WHEN {_OLD} THEN dayname(order_date) ELSE day_of_week END AS day_of_week,
+       CASE WHEN {_OLD} THEN isodow(order_date) > 5 ELSE is_weekend END AS is_weekend,
+       CASE WHEN {_OLD} THEN {_cents_to_double(_round_div(f"quantity * {_cents('unit_price')} * (100 - discount_pct)", "100"))}
+            ELSE revenue_clean END AS revenue_clean,
+       'v1.0' AS pipeline_version
+FROM lake_rows
+"""
+
+ANONYMISE_INACTIVE_CUSTOMERS_SQL = """
+WITH last AS (SELECT lower(trim(customer_id, ' ')) AS person, max(order_date) AS seen FROM lake_rows GROUP BY ALL),
+     gone AS (SELECT person FROM last WHERE seen < (SELECT max(order_date) - INTERVAL 24 MONTH FROM lake_rows))
+SELECT * REPLACE (CASE WHEN lower(trim(customer_id, ' ')) IN (SELECT person FROM gone WHERE person IS NOT NULL)
+                       THEN 'ANONYMOUS' ELSE customer_id END AS customer_id)
+FROM lake_rows
+"""
+
 # ---------------------------------------------------------------- landed CSV text
 
 _SPLIT = """list_transform(regexp_extract_all(',' || txt, ',("(?:[^"]|"")*"|[^,]*)', 1),

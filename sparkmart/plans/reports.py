@@ -9,7 +9,7 @@ from sparkmart.operators import approx as X
 from sparkmart.operators import baskets as B
 from sparkmart.operators import checks as K
 from sparkmart.operators import clean as C
-from sparkmart.operators import keys
+from sparkmart.operators import forecast, keys, segments
 from sparkmart.operators import landing as L
 from sparkmart.operators import marts as M
 from sparkmart.operators import quality as Q
@@ -29,6 +29,14 @@ def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
     return A.customer_summary(staged_sales(spark, folder))
 
 
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.customer_segments(customer_summary(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.demand_forecast(staged_sales(spark, folder))
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return A.cohort_retention(M.mart_customer_cohorts(staged_sales(spark, folder)))
 
@@ -229,7 +237,9 @@ __all__ = [
     "check_not_null",
     "check_primary_key",
     "cohort_retention",
+    "customer_segments",
     "customer_summary",
+    "demand_forecast",
     "daily_sales_summary",
     "duplicate_order_ids",
     "exact_duplicate_rows",

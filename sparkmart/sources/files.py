@@ -101,6 +101,21 @@ def write_lake(df: DataFrame, path: str) -> None:
      .partitionBy("year", "month").parquet(path))
 
 
+def replace_partitions(rows: DataFrame, path: str, emptied: list[tuple]) -> None:
+    """Replace the (year, month) partitions that ``rows`` belong to; all others keep their files.
+
+    The rows may come from the lake itself: they are checkpointed before anything is
+    overwritten. Partitions in ``emptied`` that get none of the rows are left without any."""
+    staged = checkpointed(rows.hint("rebalance", "year", "month"))
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year", "month").parquet(path))
+    if emptied:
+        kept = {tuple(r) for r in staged.select("year", "month").distinct().collect()}
+        for part in set(emptied) - kept:
+            staged.drop("year", "month").limit(0).write.mode("overwrite").parquet(
+                f"{path.rstrip('/')}/{partition_dir(['year', 'month'], part)}")
+
+
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """The lake with ``year`` and ``month`` from its directory names, 19 columns."""
     return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
