@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.llm.frames import join_by_key, stored
+from sparkmart.llm.frames import join_by_key, saved, stored
+from sparkmart.llm.spans import matches
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -29,18 +30,28 @@ _VALID = {
     "card": f"length({_DIGITS}) between 16 and 19 and {_LUHN}",
     "phone": f"length({_DIGITS}) between 8 and 15",
 }
-_WORDS = r"(?<=\s)\p{L}{3,}+(?=[\s.,;:!?])"
-NEAR = 60  # characters on each side of a find in which words are weighed
+_WORDS = r"(?<!\S)\p{L}{3,}+(?![^\s.,;:!?])"
 LEAST_TEXTS = 3
+# What a find has in common with others: the address's owner and domain, the network, the first half of a number.
+_ENTITIES = f"""array_distinct(filter(flatten(transform(spans, x -> case x.kind
+    when 'email' then array(lower(x.value), concat('@', substring_index(lower(x.value), '@', -1)), regexp_extract(lower(x.value), '^([a-z]{{3,}})[^a-z]*@', 1))
+    when 'ip' then array(x.value, concat(substring_index(x.value, '.', 3), '.'))
+    else array({_DIGITS}, concat(x.kind, left({_DIGITS}, length({_DIGITS}) div 2))) end)), e -> e <> ''))"""
 
 
-def _matches(text: str, pattern: str, kind: str) -> str:
-    """SQL for all matches with their places in code points, from the lengths of matches and of the text between them."""
-    return f"""aggregate(zip_with(split({text}, r'{pattern}', -1), regexp_extract_all({text}, r'{pattern}', 0), (g, h) -> named_struct('gap', g, 'hit', h)),
-        named_struct('at', 0, 'found', cast(array() as array<{_SPAN}>)),
-        (s, x) -> named_struct('at', s.at + length(x.gap) + coalesce(length(x.hit), 0), 'found', if(x.hit is null, s.found,
-            array_append(s.found, named_struct('kind', '{kind}', 'start', s.at + length(x.gap), 'end', s.at + length(x.gap) + length(x.hit), 'value', x.hit)))),
-        s -> s.found)"""
+def _places(text: str, pattern: str, kind: str) -> str:
+    """SQL for all matches of a pattern as spans of one kind."""
+    return f"transform({matches(text, pattern)}, m -> named_struct('kind', '{kind}', 'start', m.start, 'end', m.end, 'value', m.value))"
+
+
+def _tells(together: str, texts: str) -> Column:
+    """How much a word tells of an entity: from 0 (nothing) to 1 (it occurs only in texts that hold the entity)."""
+    return 1 - F.log(F.least(F.lit(1.0), F.col(together) / F.col(texts))) / F.log(F.col("holding") / F.col("total"))
+
+
+def _texts_met(name: str) -> list[Column]:
+    """In how many texts a group's rows lie, and a hash of which ones."""
+    return [F.count(F.lit(1)).alias(name), F.bit_xor(F.xxhash64("same")).alias("met")]
 
 
 def personal_spans(text: str) -> Column:
@@ -49,44 +60,48 @@ def personal_spans(text: str) -> Column:
     Each has ``kind``, ``start``, ``end`` (exclusive, in code points) and ``value``. Null and empty texts have none.
     """
     quoted = f"`{text}`"
-    found = [f"if({quoted} rlike r'{_HINTS[kind]}', filter({_matches(quoted, _PATTERNS[kind], kind)}, x -> {_VALID[kind]}), cast(array() as array<{_SPAN}>))" for kind in KINDS]
+    found = [f"if({quoted} rlike r'{_HINTS[kind]}', filter({_places(quoted, _PATTERNS[kind], kind)}, x -> {_VALID[kind]}), cast(array() as array<{_SPAN}>))" for kind in KINDS]
     return F.expr(f"if({quoted} is null, cast(array() as array<{_SPAN}>), concat({', '.join(found)}))")
 
 
 def disclosing_terms(documents: DataFrame, text: str = "text", threshold: float = 0.7) -> DataFrame:
-    """``same`` (the text's hash) and ``terms``: spans of words near personal data that give it away.
+    """``same`` (the text's hash) and ``terms``: spans of words that give away personal data in the text.
+
+    How much a word tells of an entity (an address, its owner or domain, a number or how it
+    begins) is the pointwise mutual information of the two over the entity's own information.
+    It is weighed over whole texts if they meet in at least three different ones, and a telling word goes
+    wherever its text holds the entity. Copies of a text count once.
 
-    How much a word tells of a value is the pointwise mutual information of the two over the
-    value's own information, from 0 (nothing) to 1 (the word is met only beside it). It is
-    weighed if the word stands beside the value in at least three different texts; copies
-    of a text count once.
+    Entities that the same texts hold are weighed as one, and so are words, so that long lists of
+    addresses don't meet every word beside them.
     """
     texts = documents.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("same"), F.col(text).alias("text"))
-    around = f"""transform(spans, s -> named_struct('value', s.value,
-        'before', substring(text, greatest(s.start - {NEAR}, 0) + 1, least(s.start, {NEAR})), 'before_at', greatest(s.start - {NEAR}, 0),
-        'after', substring(text, s.end + 1, {NEAR}), 'after_at', s.end))"""
-    places = stored(texts.withColumn("spans", personal_spans("text")).where("size(spans) > 0").select("same", F.explode(F.expr(around)).alias("x"))
-                    .select("same", "x.*").dropDuplicates(["same", "value", "before_at", "after_at"]))
-    words = stored(places.select("same", "value", F.explode(F.expr(f"""concat(
-        transform({_matches('before', _WORDS, TERM)}, w -> named_struct('start', w.start + before_at, 'end', w.end + before_at, 'term', lower(w.value))),
-        transform({_matches('after', _WORDS, TERM)}, w -> named_struct('start', w.start + after_at, 'end', w.end + after_at, 'term', lower(w.value))))""")).alias("x"))
-                   .select("same", "value", "x.*"))
-    pairs = stored(words.groupBy("value", "term", "same").count().groupBy("value", "term")
-                   .agg(F.count("*").alias("texts"), F.sum("count").alias("together")).where(F.col("texts") >= LEAST_TEXTS))
-    terms = stored(pairs.select(F.col("term").alias("known")).distinct())
-    all_words = texts.select(F.explode(F.expr(f"regexp_extract_all(lower(text), r'{_WORDS}', 0)")).alias("word"))
-    met = stored(join_by_key(all_words, terms, "word", "known").groupBy(F.col("known")).agg(F.count("*").alias("everywhere")))
-    holders = stored(places.select("value", "same").distinct().groupBy(F.col("value").alias("entity")).agg(F.count("*").alias("holding")))
-    total = documents.count()
-    telling = stored(pairs.join(met, pairs.term == met.known).join(holders, F.col("value") == F.col("entity"))
-                     .withColumn("tells", 1 - F.log(F.least(F.lit(1.0), F.col("together") / F.col("everywhere"))) / F.log(F.col("holding") / F.lit(total + 1.0)))
-                     .where(F.col("tells") >= threshold).select(F.col("value").alias("entity"), F.col("term").alias("word"), "tells"))
-    return stored(words.join(telling, (F.col("value") == F.col("entity")) & (F.col("term") == F.col("word")))
-                  .groupBy("same").agg(F.array_sort(F.collect_set(F.struct(F.lit(TERM).alias("kind"), "start", "end", F.col("term").alias("value")))).alias("terms")))
+    held = stored(texts.withColumn("spans", personal_spans("text")).where("size(spans) > 0").select("same", F.explode(F.expr(_ENTITIES)).alias("entity")).distinct())
+    recurring = held.groupBy("entity").agg(*_texts_met("holding")).where(F.col("holding") >= LEAST_TEXTS)
+    entities = stored(held.join(recurring, "entity").select("same", "holding", F.col("met").alias("entity")).distinct())
+    holders = saved(join_by_key(texts, stored(entities.select(F.col("same").alias("holder")).distinct()), "same", "holder").drop("holder").dropDuplicates(["same"]))
+    each_word = F.expr(f"array_distinct(transform(regexp_extract_all(text, r'{_WORDS}', 0), w -> xxhash64(lower(w))))")
+    words = saved(holders.select("same", F.explode(each_word).alias("word")))
+    common = saved(words.groupBy("word").agg(*_texts_met("beside")).where(F.col("beside") >= LEAST_TEXTS))
+    total = F.lit(documents.count() + 1.0).alias("total")
+    pairs = stored(words.join(common, "word").select("same", "met", "beside").distinct().join(entities, "same")
+                   .groupBy("met", "beside", "entity", "holding").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= LEAST_TEXTS)
+                   .select("*", total).where(_tells("together", "beside") >= threshold))  # no word is in fewer texts than these
+    terms = stored(common.join(pairs.select("met").distinct(), "met", "left_semi").select(F.col("word").alias("term"), "met"))
+    copies = stored(texts.groupBy(F.col("same").alias("copied")).count().where("count > 1"))
+    weighed = join_by_key(texts, copies, "same", "copied", "left").select((1 / F.coalesce("count", F.lit(1))).alias("weight"), F.explode(each_word).alias("word"))
+    everywhere = join_by_key(weighed, terms, "word", "term").groupBy("term", "met").agg(F.round(F.sum("weight")).alias("everywhere"))
+    telling = stored(everywhere.join(pairs, "met").where(_tells("together", "everywhere") >= threshold).select(F.col("term").alias("word"), "entity"))
+    gone = stored(words.join(telling, "word").join(entities, ["same", "entity"]).select("same", "word").distinct())
+    places = (holders.join(gone.select("same").distinct(), "same").select("same", F.explode(F.expr(_places("text", _WORDS, TERM))).alias("x"))
+              .withColumn("word", F.xxhash64(F.lower("x.value"))))
+    return stored(places.join(gone, ["same", "word"]).groupBy("same")
+                  .agg(F.array_sort(F.collect_list(F.struct("x.kind", "x.start", "x.end", F.lower("x.value").alias("value")))).alias("terms")))
 
 
 def find_personal(documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.7) -> DataFrame:
-    """``key``, ``base`` (see :func:`personal_spans`) and ``terms`` (spans of words that give one of them away) of every row."""
+    """``key``, ``base`` (see :func:`personal_spans`) and ``terms`` (spans of words that give one of them away, see
+    :func:`disclosing_terms`) of every row. Null and empty texts have none."""
     terms = disclosing_terms(documents, text, threshold).withColumnRenamed("same", "_text")
     base = documents.select(F.col(key), personal_spans(text).alias("base"), F.xxhash64(text).alias("same"))
     return join_by_key(base, terms, "same", "_text", "left").select(key, "base", _outside("terms", "base").alias("terms"))

@@ -3,12 +3,15 @@
 All texts and personal data here are made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sparkmart.llm import components, lines, packing, passages, personal, pieces, quality, simhash, sketches, token_counts, vectors
 
@@ -194,6 +197,38 @@ def test_personal_data_and_telling_words(spark, empty):
     assert personal.find_personal(empty).count() == 0
 
 
+def test_telling_words_are_weighed_over_whole_texts(spark):
+    filler = _texts(40, 21)
+    texts = [f"Quillon wrote.\n{filler[i]}\n{filler[i + 1]}\nreach him: jo.{i}@quill{i % 2}.test" for i in range(8)]
+    texts += [f"{filler[i]} Zebulon" + (" mail ann@other.test" if i < 24 else "") for i in range(10, 40)]
+    texts += [texts[0]] * 5
+    frame = spark.createDataFrame([(i, text, "xx", None) for i, text in enumerate(texts)], SCHEMA)
+    found = {row.doc_id: row.terms for row in personal.find_personal(frame).collect()}
+
+    # Every word against every entity, over distinct texts.
+    words = {text: {word.lower() for word in re.findall(r"(?<!\S)[^\W\d_]{3,}(?![^\s.,;:!?])", text)} for text in texts}
+    holds = {text: {part for owner, domain in re.findall(r"([\w.]+)@([\w.]+)", text) for part in (f"{owner}@{domain}", "@" + domain, *re.findall("^[a-z]{3,}", owner))} for text in texts}
+    tells = set()
+    for entity in set().union(*holds.values()):
+        holders = [text for text in words if entity in holds[text]]
+        for word in set().union(*(words[text] for text in holders)):
+            together, everywhere = sum(word in words[text] for text in holders), sum(word in known for known in words.values())
+            if together >= 3 and 1 - math.log(together / everywhere) / math.log(len(holders) / (len(texts) + 1)) >= 0.7:
+                tells.add((entity, word))
+    want = {i: {word for entity, word in tells if entity in holds[text] and word in words[text]} for i, text in enumerate(texts)}
+    assert {i: {x.value for x in terms} for i, terms in found.items()} == want
+    assert all("quillon" in want[i] for i in range(8)) and not any("zebulon" in known for known in want.values())
+    assert all(texts[i][x.start : x.end].lower() == x.value for i, terms in found.items() for x in terms)
+
+
+def test_texts_full_of_numbers_take_little_time(spark):
+    text = " ".join(f"x+1555{i:07}" for i in range(100_000))
+    spans = spark.createDataFrame([(text,)], "text string").select(F.explode(personal.personal_spans("text")).alias("x")).select("x.*").where("kind = 'phone'")
+    started = time.monotonic()
+    assert tuple(spans.agg(F.count("*"), F.max("end")).first()) == (100_000, len(text))
+    assert time.monotonic() - started < 60
+
+
 def test_quality_is_learned_from_document_labels(spark):
     good, pick = _texts(120), random.Random(1)
     bad = ["\n".join(line.upper().replace(" ", "!! ") for line in text.split("\n")) for text in _texts(120, 8)]
