@@ -144,10 +144,12 @@ def fit_lines(features: np.ndarray, counts: np.ndarray, good: np.ndarray) -> Lin
     return LineModel(model.weights / scale, model.bias - float(centre @ (model.weights / scale)), model.steps)
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", rows: int = 4_000) -> LineModel:
+def fit_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", rows: int = 4_000, lines_each: int = 1_000) -> LineModel:
     """Fits on at most ``rows`` labelled documents, drawn by a hash of their key from all labels given.
 
-    Only line features reach the driver. Null and repeated labels are left out.
+    Only line features reach the driver, of at most ``lines_each`` lines from the middle of a document. Null labels
+    and documents with labels of both kinds are left out. If no two kinds are left, there is nothing to tell apart:
+    then every text is as good as the only kind, or good without any labels.
     """
     drawn = (labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(F.col(key).alias("labelled"))
              .agg(F.min(label).alias("good"), F.max(label).alias("same")).where("good = same")
@@ -156,13 +158,16 @@ def fit_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id", te
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         features, _, counts = line_features(batch.column(1).to_pylist())
         ends = np.cumsum(counts)
-        lines = [features[b - n : b].astype("<f4").tobytes() for b, n in zip(ends, counts)]
+        skipped = np.maximum(counts - lines_each, 0)
+        lines = [features[b - n + left // 2 : b - (left - left // 2)].astype("<f4").tobytes() for b, n, left in zip(ends, counts, skipped)]
         return pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int32()), pa.array(lines, pa.binary())], names=["good", "lines"])
 
-    known = documents.join(F.broadcast(drawn), documents[key] == drawn.labelled).select("good", text)
+    texts = documents.select(F.col(key).alias("document"), F.col(text).alias("text"))
+    known = texts.join(F.broadcast(drawn), F.col("document") == F.col("labelled")).select("good", "text")
     found = by_batch(known, measure, "good int, lines binary").collect()
-    if len({row.good for row in found}) < 2:
-        raise ValueError("labels of both kinds are needed")
+    kinds = {row.good for row in found}
+    if len(kinds) < 2:
+        return LineModel(np.zeros(2 * (len(_CLASSES) + 3)), -30.0 if kinds == {0} else 30.0, np.zeros((2, 2)))
     lines = [np.frombuffer(row.lines, "<f4").reshape(-1, 2 * (len(_CLASSES) + 3)) for row in found]
     return fit_lines(np.concatenate(lines).astype(float), np.array([len(x) for x in lines]), np.array([row.good for row in found]))
 

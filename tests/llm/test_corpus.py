@@ -3,6 +3,7 @@
 All texts and personal data here are made up for the tests."""
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -242,6 +243,28 @@ def test_quality_is_learned_from_document_labels(spark):
     assert all(0 <= score <= 1 for score in model.score(ODD))
 
 
+def test_quality_without_two_kinds_of_labels(spark, empty):
+    score = lambda frame, model: [row[0] for row in frame.select(quality.quality_score("text", model)).collect()]
+    frame = spark.createDataFrame([(i, text, "xx", None) for i, text in enumerate(ODD)], SCHEMA).withColumn("good", F.lit("x")).withColumn("labelled", F.lit(1))
+    for labels, kept in (([], True), ([(1, 1), (2, 1), (3, None)], True), ([(1, 0), (4, 0)], False), ([(1, 0), (1, 1)], True)):
+        known = spark.createDataFrame(labels, "doc_id long, quality int")
+        assert all((x >= 0.7) == kept and 0 <= x <= 1 for x in score(frame, quality.fit_quality(frame, known)))
+        assert score(empty, quality.fit_quality(empty, known)) == []
+
+
+def test_line_marginals_match_all_labelings():
+    draw = np.random.default_rng(4)
+    model = quality.LineModel(draw.normal(size=3), 0.2, draw.normal(size=(2, 2)))
+    features, counts = draw.normal(size=(9, 3)), np.array([1, 5, 3])
+    want = []
+    for at, count in zip(np.cumsum(counts) - counts, counts):
+        scores = features[at : at + count] @ model.weights + model.bias
+        weight = {labels: math.exp(sum(x for x, good in zip(scores, labels) if good) + sum(model.steps[pair] for pair in zip(labels, labels[1:])))
+                  for labels in itertools.product((0, 1), repeat=int(count))}
+        want += [sum(w for labels, w in weight.items() if labels[i]) / sum(weight.values()) for i in range(count)]
+    assert np.allclose(model.good_lines(features, counts), want)
+
+
 def test_sketches_compare_unequal_texts():
     short, long = " ".join(_texts(10)), " ".join(_texts(10) + _texts(90, 6))
     a, b, both = sketches.sketches([short, long, short + " " + long])
