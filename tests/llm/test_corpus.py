@@ -9,12 +9,14 @@ import os
 import random
 import re
 import time
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.llm import components, lines, packing, passages, personal, pieces, quality, simhash, sketches, token_counts, vectors
+from sparkmart.session import scratch_path
 
 SCHEMA = "doc_id bigint, text string, lang string, fingerprint string"
 ODD = [None, "", " ", "a", "  two  words ", "é😀 ▁ <s> \t\r\n", "ab" * 4000, "word " * 3000, "same text here for all\n" * 3]
@@ -182,6 +184,30 @@ def test_lines_in_a_crowded_bucket_match_all_pairs(spark):
     assert removed == {i: int(first != i) for i, first in enumerate(group)}
 
 
+def test_repeated_lines_leave_no_large_tables_behind(spark):
+    frame = spark.createDataFrame([(1, "one two three four five six"), (2, "one two three four five seven\nother")], "doc_id long, text string")
+    scratch = Path(scratch_path(spark, "x")).parent
+    before = set(scratch.glob("rows-*"))
+    assert lines.repeated_lines(frame).collect() == [(2, [0])]
+    left = [spark.read.parquet(str(path)).columns for path in set(scratch.glob("rows-*")) - before]
+    assert left and not [columns for columns in left if "rare" in columns or "words" in columns]
+
+
+def test_alike_lines_share_a_rare_pair_of_words():
+    rng, none = np.random.default_rng(5), (np.zeros(1, np.uint64), np.zeros(1, np.int64))
+    for _ in range(2000):
+        a = [b"%d" % x for x in rng.integers(0, 12, rng.integers(5, 40))]
+        b = list(a)
+        for _ in range(rng.integers(1, 9)):
+            at = rng.integers(0, len(b))
+            b[at : at + rng.integers(0, 2)] = [b"%d" % x for x in rng.integers(0, 12, rng.integers(0, 2))]
+            if len(b) < 5:
+                break
+        if len(b) >= 5 and lines.edit_similarity(a, b) >= 0.8:
+            found = [lines.rarest_features(np.array([hash(x) & 2**64 - 1 for x in line], np.uint64), np.array([len(line)]), none, 0.8)[0] for line in (a, b)]
+            assert set(found[0].tolist()) & set(found[1].tolist())
+
+
 def test_personal_data_and_telling_words(spark, empty):
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
     texts = [f"{word} asks Zebulon, at jo@mail.test, or +1 (555) 010-{i:04}. é😀 a@b.c_d@e.f" for i, word in enumerate(_texts(6, 9))]
