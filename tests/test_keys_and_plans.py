@@ -1,10 +1,13 @@
 """Surrogate keys, and the shape of the physical plans (pruning, pushdown, no
 Python, no needless shuffles)."""
 
+import datetime as dt
 
 from sparkmart.operators import analytics, keys
+from sparkmart.operators import landing as L
 from sparkmart.plans import reports
 from sparkmart.plans.sales import cleaned_sales, sales_by_region_mart, staged_sales
+from tests.helpers import landed_df, raw_row
 
 
 def _plan(df) -> str:
@@ -52,3 +55,15 @@ def test_reports_run_without_python_workers(spark, sf001):
     for name in ("customer_summary", "region_category_rollup", "basket_pairs", "late_rows",
                  "file_quality_scorecard", "quarantine_recovered"):
         assert "Python" not in _plan(getattr(reports, name)(spark, sf001)), name
+
+
+def _landed(spark):
+    at = lambda day: dt.datetime(2024, 1, day)
+    return landed_df(spark, [(raw_row("A"), "f1", 1, at(2)), (raw_row("A"), "f1", 1, at(2)), (raw_row("B"), "f1", 1, at(3)),
+                             (raw_row("C"), "f1", 2, at(3)), (raw_row("D"), "f2", 1, at(2))])
+
+
+def test_current_rows_are_dealt_out_before_repeats_are_removed(spark):
+    current = L.latest_file_versions(_landed(spark))
+    assert sorted(r["order_id"] for r in current.collect()) == ["B", "C", "D"]
+    assert "REPARTITION_BY_COL" in _plan(current)
