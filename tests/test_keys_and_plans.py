@@ -67,3 +67,9 @@ def test_current_rows_are_dealt_out_before_repeats_are_removed(spark):
     current = L.latest_file_versions(_landed(spark))
     assert sorted(r["order_id"] for r in current.collect()) == ["B", "C", "D"]
     assert "REPARTITION_BY_COL" in _plan(current)
+
+
+def test_reupload_diffs_shuffle_only_files_that_landed_again(spark):
+    diffs = L.reupload_diffs(_landed(spark))
+    assert [(r["source_file"], r["lines_added"], r["lines_removed"]) for r in diffs.collect()] == [("f1", 1, 0)]
+    assert "LeftSemi, BuildRight" in _plan(diffs)
