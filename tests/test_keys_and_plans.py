@@ -69,6 +69,12 @@ def test_current_rows_are_dealt_out_before_repeats_are_removed(spark):
     assert "REPARTITION_BY_COL" in _plan(current)
 
 
+def test_repeated_rows_are_counted_after_they_are_dealt_out(spark):
+    repeats = L.exact_duplicate_rows(_landed(spark))
+    assert [(r["source_file"], r["line_no"], r["copies"]) for r in repeats.collect()] == [("f1", 1, 2)]
+    assert "REPARTITION_BY_COL" in _plan(repeats)
+
+
 def test_reupload_diffs_shuffle_only_files_that_landed_again(spark):
     diffs = L.reupload_diffs(_landed(spark))
     assert [(r["source_file"], r["lines_added"], r["lines_removed"]) for r in diffs.collect()] == [("f1", 1, 0)]
