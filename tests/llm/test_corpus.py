@@ -207,6 +207,16 @@ def test_alike_lines_share_a_rare_pair_of_words():
             found = [lines.rarest_features(np.array([hash(x) & 2**64 - 1 for x in line], np.uint64), np.array([len(line)]), none, 0.8)[0] for line in (a, b)]
             assert set(found[0].tolist()) & set(found[1].tolist())
 
+def test_word_classes_tell_long_unlike_lines_apart():
+    rng = np.random.default_rng(6)
+    line = rng.integers(0, 2**63, 60).astype(np.uint64)
+    edited = np.r_[line[:50], rng.integers(0, 2**63, 10).astype(np.uint64)]
+    others = rng.integers(0, 2**63, 60 * 200).astype(np.uint64)
+    found = lines.word_bags(np.r_[line, edited, others], np.full(202, 60))
+    apart = np.bitwise_count(found ^ found[0]).reshape(202, -1).sum(axis=1)
+    assert apart[1] <= 2 * 10
+    assert (apart[2:] > 2 * 0.2 * 60).all()
+
 
 def test_personal_data_and_telling_words(spark, empty):
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
