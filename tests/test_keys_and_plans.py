@@ -3,6 +3,8 @@ Python, no needless shuffles)."""
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from sparkmart.operators import analytics, keys
 from sparkmart.operators import landing as L
 from sparkmart.plans import reports
@@ -79,3 +81,16 @@ def test_reupload_diffs_shuffle_only_files_that_landed_again(spark):
     diffs = L.reupload_diffs(_landed(spark))
     assert [(r["source_file"], r["lines_added"], r["lines_removed"]) for r in diffs.collect()] == [("f1", 1, 0)]
     assert "LeftSemi, BuildRight" in _plan(diffs)
+
+
+def test_rows_of_copies_delivered_once_stay_where_they_were_read(spark):
+    landed = landed_df(spark, [(raw_row(f"O{i}"), f"f{i % 5}", i, dt.datetime(2024, 1, 2)) for i in range(40)]
+                       + [(raw_row("R"), "again", 1, dt.datetime(2024, 1, 2))] * 2).repartition(4, "line_no").localCheckpoint()
+    before = {r["order_id"]: r["at"] for r in landed.select("order_id", F.spark_partition_id().alias("at")).collect()}
+    after = L.latest_file_versions(landed).select("order_id", F.spark_partition_id().alias("at")).collect()
+    assert len(after) == 41 and {r["order_id"]: r["at"] for r in after if r["order_id"] != "R"} == {k: v for k, v in before.items() if k != "R"}
+
+
+def test_few_rows_have_the_same_current_copies(spark):
+    landed = _landed(spark)
+    assert sorted(L.latest_file_versions(landed, few=True).collect()) == sorted(L.latest_file_versions(landed).collect())
