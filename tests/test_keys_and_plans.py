@@ -94,3 +94,8 @@ def test_rows_of_copies_delivered_once_stay_where_they_were_read(spark):
 def test_few_rows_have_the_same_current_copies(spark):
     landed = _landed(spark)
     assert sorted(L.latest_file_versions(landed, few=True).collect()) == sorted(L.latest_file_versions(landed).collect())
+
+
+def test_a_task_reads_a_bounded_part_of_a_large_table(spark, tmp_path):
+    spark.range(0, 9_000_000, 1, 8).select(F.rand(1)).write.parquet(str(tmp_path / "t"))  # eight files of 9 MB
+    assert spark.read.parquet(str(tmp_path / "t")).rdd.getNumPartitions() >= 8
