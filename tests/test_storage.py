@@ -132,6 +132,8 @@ def test_clustered_table_is_bucketed(spark, tmp_path):
 
 
 def test_typed_tables_enforce_widths(spark, tmp_path):
+    for name in W.WAREHOUSE_DDL:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")  # another test may have filled it
     names = W.create_typed_tables(spark, str(tmp_path / "typed"))
     assert names == ["staging.sales_raw", "analytics.fact_sales", "analytics.daily_sales_summary"]
     rows = C.loaded(_clean(spark, [raw_row("A", "2024-01-02")])).drop("year", "month")
